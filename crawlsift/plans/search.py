@@ -28,16 +28,18 @@ def file_hits(
     rows_filter: RowFilter | None = None,
     keep: list[str] | None = None,
     count_lines: Callable[[Column], Column] | None = None,
+    keep_bytes: bool = False,
 ) -> DataFrame:
     """``(path, *keep, hits, link)`` for each file with at least one matching line.
 
     ``rows_filter`` narrows the crawl rows first (a time window, say) and
     ``count_lines`` replaces the matching-line count for a file's text.
     ``unique_paths`` skips the per-path step for input already free of copies.
+    ``keep_bytes`` keeps the decoded bytes as ``raw`` for ``count_lines``.
     """
     keep = keep or []
     rows = crawl if rows_filter is None else rows_filter(crawl)
-    decoded = decode_rows(rows, keep=keep)
+    decoded = decode_rows(rows, keep=keep, keep_bytes=keep_bytes)
     if count_lines is None:
         scored = so.with_hits_and_link(decoded, keyword)
     else:

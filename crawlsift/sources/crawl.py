@@ -91,11 +91,14 @@ def dedupe_files(rows: DataFrame, *, unique_paths: bool = False) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def crawl_files(crawl: DataFrame, *, keep: list[str] | None = None, unique_paths: bool = False) -> DataFrame:
+def crawl_files(
+    crawl: DataFrame, *, keep: list[str] | None = None, unique_paths: bool = False, keep_bytes: bool = False
+) -> DataFrame:
     """The crawl as files: one row per readable path with its decoded ``text``.
 
     Copies are removed on the raw rows, before decoding, so the shuffle moves
-    compressed bytes for ``.gz`` files and the decoder runs once per file.
+    compressed bytes for ``.gz`` files and the decoder runs once per file. With
+    ``keep_bytes`` the decoded bytes before UTF-8 repair are kept as ``raw``.
     """
     cols = ["path", *FETCH_ORDER]
     for c in keep or []:
@@ -103,4 +106,5 @@ def crawl_files(crawl: DataFrame, *, keep: list[str] | None = None, unique_paths
             cols.append(c)
     rows = dedupe_files(readable_rows(crawl).select(*cols, "content"), unique_paths=unique_paths)
     rows = rows.select(*cols, decoded_bytes(F.col("path"), F.col("content")).alias("raw"))
-    return rows.where(F.col("raw").isNotNull()).select(*cols, tx.utf8_text("raw").alias("text"))
+    extra = ["raw"] if keep_bytes else []
+    return rows.where(F.col("raw").isNotNull()).select(*cols, tx.utf8_text("raw").alias("text"), *extra)
