@@ -61,7 +61,10 @@ def collapse_links(scored: DataFrame, group: list[str] | None = None) -> DataFra
     is reduced on each map task first.
     """
     group = group or []
-    return scored.groupBy(*group, "link").agg(F.max_by("score", "path").alias("score"))
+    # Greatest path wins; the score breaks a tie between equal paths (a run can
+    # store one path twice with different counts).
+    winner = F.struct(F.col("path"), F.col("score"))
+    return scored.groupBy(*group, "link").agg(F.max_by("score", winner).alias("score"))
 
 
 def rank_results(results: DataFrame, group: list[str] | None = None) -> DataFrame:

@@ -94,3 +94,131 @@ def word_count(fs):
         for w in TOKEN.findall(text_of(d)):
             counts[w] = counts.get(w, 0) + 1
     return counts
+
+
+def raw_line_sizes(data: bytes):
+    """Per line of raw bytes, its size with its line end."""
+    sizes, start, i, n = [], 0, 0, len(data)
+    while i < n:
+        if data[i] == 0x0A:
+            sizes.append(i + 1 - start)
+            i += 1
+            start = i
+        elif data[i] == 0x0D:
+            end = i + 2 if i + 1 < n and data[i + 1] == 0x0A else i + 1
+            sizes.append(end - start)
+            i = start = end
+        else:
+            i += 1
+    if start < n:
+        sizes.append(n - start)
+    return sizes
+
+
+def kept_lines(data, limit):
+    t = text_of(data)
+    return [ln for ln, size in zip(lines(t), raw_line_sizes(data)) if size < limit]
+
+
+def records(text, delim):
+    if text == "":
+        return []
+    if text.endswith(delim):
+        text = text[: -len(delim)]
+    return text.split(delim)
+
+
+def rank(pairs):
+    out = sorted(pairs, key=lambda x: (-x[1], x[0].encode()))
+    return [(i + 1, lk, s) for i, (lk, s) in enumerate(out)]
+
+
+def search_by(fs, keyword, unit):
+    """Ranked links where ``unit(path, text, data)`` lists the units that can match."""
+    if keyword is None:
+        return []
+    best = {}
+    for p, (r, d) in fs.items():
+        t = text_of(d)
+        hits = sum(1 for u in unit(p, t, d) if keyword in u)
+        if hits == 0:
+            continue
+        score = hits + (5 if p in keyword else 0)
+        lk = link(t)
+        cur = best.get(lk)
+        if cur is None or p.encode() > cur[0].encode():
+            best[lk] = (p, score)
+    return rank([(lk, s) for lk, (p, s) in best.items()])
+
+
+def file_hits(fs, keyword):
+    out = {}
+    if keyword is None:
+        return out
+    for p, (r, d) in fs.items():
+        h = sum(1 for ln in lines(text_of(d)) if keyword in ln)
+        if h:
+            out[p] = h
+    return out
+
+
+def tokens(text):
+    return TOKEN.findall(text)
+
+
+def count_by(fs, key):
+    counts = {}
+    for p, (r, d) in fs.items():
+        for w in tokens(text_of(d)):
+            k = (key(p, r), w)
+            counts[k] = counts.get(k, 0) + 1
+    return counts
+
+
+HITS_LINE = re.compile(r"^(.*):::///(-?[0-9]+)\Z", re.S)
+COUNT_LINE = re.compile(r"^([^\t]+)\t(-?[0-9]+)\Z", re.S)
+BIG = 2**63
+
+
+def parse(rows, pattern):
+    """``(file, a, n)`` for distinct well-formed ``(file, line)`` pairs, and the malformed pairs."""
+    good, bad = [], []
+    for f, line in sorted({(r["file"], r["line"]) for r in rows}):
+        body = line[:-1] if line.endswith("\r") else line
+        m = pattern.match(body)
+        if m and -BIG <= int(m.group(2)) < BIG:
+            good.append((f, m.group(1), int(m.group(2))))
+        else:
+            bad.append((f, line))
+    return good, bad
+
+
+def links_of(fs):
+    return {p: link(text_of(d)) for p, (r, d) in fs.items()}
+
+
+def run_lines(run, hit_rows):
+    folder = run["output_dir"].rstrip("/")
+    return [r for r in hit_rows if r["file"].rsplit("/", 1)[0] == folder]
+
+
+def stored_report(runs, terms, hit_rows, fs):
+    kw = {t["term_id"]: t["keyword"] for t in terms}
+    links = links_of(fs)
+    out = {}
+    for run in runs:
+        if run["finished_at"] is None:
+            continue
+        keyword = kw.get(run["term_id"])
+        good, _ = parse(run_lines(run, hit_rows), HITS_LINE)
+        best = {}
+        for f, p, n in good:
+            if p not in links or links[p] is None:
+                continue
+            score = n + (5 if keyword is not None and p in keyword else 0)
+            lk = links[p]
+            cur = best.get(lk)
+            if cur is None or (p.encode(), score) > (cur[0].encode(), cur[1]):
+                best[lk] = (p, score)
+        out[run["run_id"]] = rank([(lk, s) for lk, (p, s) in best.items()])
+    return out
