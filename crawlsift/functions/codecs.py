@@ -33,26 +33,14 @@ def _gunzip_one(data):
         return None
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
+def _gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip bytes (all members); null for null or unreadable input."""
     return content.map(_gunzip_one)
 
 
-@F.pandas_udf(T.BooleanType())
-def is_gzip_readable(content: pd.Series) -> pd.Series:
-    """True when the bytes are a complete, valid gzip stream; null for null input."""
-
-    def ok(data):
-        if data is None:
-            return None
-        try:
-            gzip.decompress(bytes(data))
-            return True
-        except _GZIP_ERRORS:
-            return False
-
-    return content.map(ok)
+# Marked non-deterministic so the optimizer never copies the call into a pushed
+# filter: each row is decompressed once.
+gunzip = F.pandas_udf(_gunzip, T.BinaryType()).asNondeterministic()
 
 
 def _raw_line_sizes(data):

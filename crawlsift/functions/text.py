@@ -70,12 +70,14 @@ def split_lines(text: str | Column) -> Column:
     """The lines of a text, without their line ends.
 
     A final line end adds no empty line, blank lines are kept, and an empty
-    text has no lines. A null text stays null.
+    text has no lines. A null text stays null. CRLF and lone CR are first turned
+    into LF with byte-level replaces, so the split is on one literal character
+    (no regular expression), which is several times faster.
     """
     t = col_of(text)
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(t, TAIL, ""), EOL)
-    )
+    norm = F.replace(F.replace(t, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    body = F.when(norm.endswith("\n"), norm.substr(F.lit(1), F.char_length(norm) - F.lit(1))).otherwise(norm)
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
 
 
 def split_records(text: str | Column, delimiter: str) -> Column:
