@@ -27,6 +27,7 @@ from crawlsift.plans.estimates import approx_match_count as _approx_match_count
 from crawlsift.plans.estimates import approx_top_words as _approx_top_words
 from crawlsift.session import ensure_checkpoint_dir
 from crawlsift.sinks import text as sink
+from crawlsift.sinks.folders import set_aside
 from crawlsift.sources import lines as ln
 from crawlsift.sources import stored as st
 from crawlsift.sources.crawl import FETCH_ORDER, crawl_files, decode_rows, latest_per_path
@@ -248,7 +249,8 @@ def read_stored_hits(spark: SparkSession, folder: str, quarantine: str | None =
     """``(file, path, hits)`` from stored hit lines; malformed lines are quarantined."""
     parsed = st.parse_hit_lines(table(spark, folder, "hit_lines"))
     out = quarantine or scratch_folder(spark, "hit-lines-quarantine")
-    st.malformed(parsed).write.mode("overwrite").parquet(out)
+    set_aside(spark, out)
+    st.malformed(parsed).write.mode("errorifexists").parquet(out)
     return st.well_formed(parsed, "file", "path", "hits")
 
 
@@ -256,7 +258,8 @@ def read_stored_word_counts(spark: SparkSession, folder: str, quarantine: str |
     """``(file, word, count)`` from stored count lines; malformed lines are quarantined."""
     parsed = st.parse_count_lines(table(spark, folder, "count_lines"))
     out = quarantine or scratch_folder(spark, "count-lines-quarantine")
-    st.malformed(parsed).write.mode("overwrite").parquet(out)
+    set_aside(spark, out)
+    st.malformed(parsed).write.mode("errorifexists").parquet(out)
     return st.well_formed(parsed, "file", "word", "count")
 
 
@@ -266,7 +269,8 @@ def merge_word_counts(spark: SparkSession, folder: str, output: str | None = Non
     stored = st.well_formed(parsed, "word", "count")
     merged = wo.merge_counts(stored, wp.word_count(crawl(spark, folder)))
     out = output or scratch_folder(spark, "word-counts")
-    st.malformed(parsed).write.mode("overwrite").parquet(out + "-quarantine")
+    set_aside(spark, out + "-quarantine")
+    st.malformed(parsed).write.mode("errorifexists").parquet(out + "-quarantine")
     sink.write_word_counts(merged, out)
     lines = st.parse_count_lines(st.read_stored_lines(spark, out))
     return st.well_formed(lines, "word", "count")
