@@ -18,9 +18,6 @@ from crawlsift.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id puts the partition index above bit 33.
 _ROW_BITS = 33
-# Group-start tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle (adaptive execution splits skewed groups).
-BROADCAST_GROUP_LIMIT = 200_000
 
 
 def with_position(
@@ -47,9 +44,10 @@ def with_position(
 
     if group:
         keys = [f"_k{i}" for i in range(len(group))]
+        # One row per group. Adaptive execution measures it at run time and
+        # broadcasts it when small; otherwise it is a shuffled join whose skewed
+        # partitions (a group holding most rows) are split.
         starts = indexed.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(F.min("_g").alias("_start"))
-        n_groups = starts.count()
-        starts = F.broadcast(starts) if n_groups <= BROADCAST_GROUP_LIMIT else starts
         # Null-safe, so a null group value is a group of its own.
         cond = [indexed[g].eqNullSafe(starts[k]) for g, k in zip(group, keys)]
         indexed = indexed.join(starts, cond).withColumn("_g", F.col("_g") - F.col("_start"))

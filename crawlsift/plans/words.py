@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions import text as tx
 from crawlsift.operators import words as wo
-from crawlsift.sources.crawl import FETCH_ORDER, crawl_files, dedupe_files, decoded_bytes, readable_rows
+from crawlsift.sources.crawl import FETCH_ORDER, crawl_files, dedupe_files, readable_rows, with_decoded_bytes
 from crawlsift.sources.lines import kept_lines_array
 
 
@@ -50,9 +50,7 @@ def top_words(crawl: DataFrame, k: int = 100, **kwargs) -> DataFrame:
 def word_count_max_length(crawl: DataFrame, limit: int, *, unique_paths: bool = False) -> DataFrame:
     """``(word, count)`` over the lines kept under the reader's size limit."""
     rows = dedupe_files(readable_rows(crawl).select("path", *FETCH_ORDER, "content"), unique_paths=unique_paths)
-    decoded = rows.select("path", decoded_bytes(F.col("path"), F.col("content")).alias("raw")).where(
-        F.col("raw").isNotNull()
-    )
+    decoded = with_decoded_bytes(rows, ["path"]).where(F.col("raw").isNotNull())
     decoded = decoded.withColumn("text", tx.utf8_text("raw"))
     lines = decoded.select(F.explode(kept_lines_array(limit)).alias("line"))
     return wo.word_count(lines, column="line")

@@ -43,11 +43,20 @@ def readable_rows(crawl: DataFrame) -> DataFrame:
     return crawl.where(F.col("content").isNotNull() & ~tx.is_hidden("path"))
 
 
-def decoded_bytes(path: Column, content: Column) -> Column:
-    """Content bytes after gunzip (``.gz`` paths only) and byte-order-mark removal."""
+def unzipped_bytes(path: Column, content: Column) -> Column:
+    """Content bytes, gunzipped for ``.gz`` paths (null when the gzip is unreadable)."""
     is_gz = tx.is_gzip_path(path)
-    unzipped = F.when(is_gz, codecs.gunzip(F.when(is_gz, content))).otherwise(content)
-    return tx.strip_bom(unzipped)
+    return F.when(is_gz, codecs.gunzip(F.when(is_gz, content))).otherwise(content)
+
+
+def with_decoded_bytes(rows: DataFrame, cols: list[str], name: str = "raw") -> DataFrame:
+    """``cols`` plus ``name``: the content gunzipped and without a byte-order mark.
+
+    The gunzip call gets a projection of its own, so each row is decompressed
+    exactly once however often the BOM check reads the result.
+    """
+    unzipped = rows.select(*cols, unzipped_bytes(F.col("path"), F.col("content")).alias("_unz"))
+    return unzipped.select(*cols, tx.strip_bom("_unz").alias(name))
 
 
 def decode_rows(crawl: DataFrame, *, keep: list[str] | None = None, keep_bytes: bool = False) -> DataFrame:
@@ -61,10 +70,8 @@ def decode_rows(crawl: DataFrame, *, keep: list[str] | None = None, keep_bytes:
     for c in keep or []:
         if c not in cols:
             cols.append(c)
-    rows = readable_rows(crawl).select(*cols, decoded_bytes(F.col("path"), F.col("content")).alias("raw"))
-    rows = rows.where(F.col("raw").isNotNull())
-    out = rows.select(*cols, tx.utf8_text("raw").alias("text"), *(["raw"] if keep_bytes else []))
-    return out
+    rows = with_decoded_bytes(readable_rows(crawl), cols).where(F.col("raw").isNotNull())
+    return rows.select(*cols, tx.utf8_text("raw").alias("text"), *(["raw"] if keep_bytes else []))
 
 
 def latest_per_path(rows: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -105,6 +112,6 @@ def crawl_files(
         if c not in cols:
             cols.append(c)
     rows = dedupe_files(readable_rows(crawl).select(*cols, "content"), unique_paths=unique_paths)
-    rows = rows.select(*cols, decoded_bytes(F.col("path"), F.col("content")).alias("raw"))
+    rows = with_decoded_bytes(rows, cols)
     extra = ["raw"] if keep_bytes else []
     return rows.where(F.col("raw").isNotNull()).select(*cols, tx.utf8_text("raw").alias("text"), *extra)
