@@ -8,6 +8,7 @@ File bodies are never shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -71,11 +72,25 @@ def search_report(crawl: DataFrame, keyword: str | None, **kwargs) -> DataFrame:
     return so.format_report(keyword_search(crawl, keyword, **kwargs))
 
 
+def _utc_micros(value) -> int:
+    """Microseconds since the epoch; a naive time or string is taken as UTC."""
+    ts = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def fetched_between(start, end) -> RowFilter:
-    """Keep rows fetched in ``[start, end)`` (pushed down to the Parquet scan)."""
+    """Keep rows fetched in ``[start, end)``, UTC whatever the session time zone.
+
+    The bounds are literals, so the filter reaches the Parquet scan.
+    """
+    lo = F.timestamp_micros(F.lit(_utc_micros(start)))
+    hi = F.timestamp_micros(F.lit(_utc_micros(end)))
 
     def keep(df: DataFrame) -> DataFrame:
         ts = F.col("fetched_at")
-        return df.where((ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp")))
+        return df.where((ts >= lo) & (ts < hi))
 
     return keep
