@@ -35,7 +35,13 @@ def keyword_hits_files(spark: SparkSession, input_dir: str, keyword: str | None,
 
 
 def keyword_search_job(
-    spark: SparkSession, input_dir: str, output_dir: str, keyword: str | None, **scan
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keyword: str | None,
+    *,
+    report: TextIO | None = None,
+    **scan,
 ) -> DataFrame:
     """Run the search job; returns ``(position, link, score)``.
 
@@ -45,6 +51,8 @@ def keyword_search_job(
     hits are stored, read back from every part file, given the path bonus and
     joined to their links. With a record delimiter or a line-size limit the
     link still comes from the file's first physical line, read by its own scan.
+    With ``report`` the ``link / score`` lines and the match count are printed
+    to it.
     """
     sink.check_no_overlap(spark, output_dir, [input_dir])
     recursive = scan.get("recursive", True)
@@ -68,7 +76,10 @@ def keyword_search_job(
     sink.write_hits(hits, output_dir)
     stored = st.read_stored_hits(spark, output_dir)
     resolved = so.resolve_links(so.add_path_bonus(stored, keyword), links)
-    return so.rank_results(so.collapse_links(resolved)).select("position", "link", "score")
+    ranked = so.rank_results(so.collapse_links(resolved)).select("position", "link", "score")
+    if report is not None:
+        print_report(ranked, report)
+    return ranked
 
 
 def print_report(ranked: DataFrame, out: TextIO = sys.stdout) -> int:

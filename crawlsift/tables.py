@@ -10,6 +10,7 @@ given they use a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,9 +289,32 @@ def _runs(spark, folder):
     )
 
 
-def stored_search_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each finished run's ranked report, rebuilt from its stored hit files."""
-    return rp.stored_search_report(*_runs(spark, folder))
+def stored_search_report(
+    spark: SparkSession, folder: str, output: str | None = None, report: TextIO | None = None
+) -> DataFrame:
+    """Each finished run's ranked report, rebuilt from its stored hit files.
+
+    Malformed stored lines (with their file) go to ``<output>/quarantine`` and
+    stored paths naming no crawl file to ``<output>/unknown_paths``; with
+    ``report`` each run's report lines and match count are printed to it.
+    """
+    runs, terms, hit_lines, crawl_df = _runs(spark, folder)
+    out = output or scratch_folder(spark, "stored-report")
+    finished = rp.run_keywords(runs, terms, finished=True)
+    # Looked up once (only the named files are decoded) and shared by the
+    # unknown-path list and the report.
+    links = rp.links_for_stored_paths(finished, hit_lines, crawl_df).cache()
+    for name, df in [
+        ("quarantine", rp.stored_run_quarantine(runs, terms, hit_lines)),
+        ("unknown_paths", rp.unknown_stored_paths(finished, hit_lines, links)),
+    ]:
+        set_aside(spark, f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    scores = rp.stored_scores(finished, hit_lines, links)
+    ranked = so.rank_results(scores, group=["run_id"]).select("run_id", "position", "link", "score")
+    if report is not None:
+        rp.print_run_reports(ranked, report)
+    return ranked
 
 
 def stored_run_match_counts(spark: SparkSession, folder: str) -> DataFrame:
