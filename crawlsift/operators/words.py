@@ -8,7 +8,7 @@ the map side before the shuffle, as a combiner would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions import text as tx
@@ -35,8 +35,6 @@ def top_words(counts: DataFrame, k: int) -> DataFrame:
     if k <= 0:
         raise ValueError("k must be a positive integer")
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
-    from pyspark.sql import Window
-
     # At most k rows here, so one task for the numbering is bounded.
     w = Window.orderBy(F.col("count").desc(), F.col("word").asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "word", "count")

@@ -40,10 +40,12 @@ DEFAULT_WINDOW = ("2026-11-08 00:00:00", "2026-11-15 00:00:00")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of the folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawl table: one row per delivered file."""
     return table(spark, folder, "crawl_pages")
 
 
@@ -208,38 +210,47 @@ def ingest_crawl_pages(spark: SparkSession, folder: str, output: str | None = No
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, count)``: token frequencies over every file of the crawl."""
     return wp.word_count(crawl(spark, folder))
 
 
 def word_count_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """``(host, word, count)``: token frequencies per crawled host."""
     return wp.word_count_by_host(crawl(spark, folder))
 
 
 def daily_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """``(fetch_day, word, count)``: token frequencies per UTC fetch day."""
     return wp.daily_word_count(crawl(spark, folder))
 
 
 def page_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, word, count)``: token frequencies per crawl file."""
     return wp.page_word_counts(crawl(spark, folder))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """``(position, word, count)``: the ``k`` most frequent tokens."""
     return wp.top_words(crawl(spark, folder), k)
 
 
 def word_count_max_length(spark: SparkSession, folder: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """``(word, count)`` over lines whose size with line end is below ``limit``."""
     return wp.word_count_max_length(crawl(spark, folder), limit)
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """``(n_words)``: estimated number of distinct tokens."""
     return _approx_distinct_words(crawl(spark, folder))
 
 
 def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """``(word, est_count)``: the most frequent tokens with their counts."""
     return _approx_top_words(crawl(spark, folder), k)
 
 
 def approx_match_count(spark: SparkSession, folder: str, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
+    """``(est_links)``: estimated number of distinct links matching ``keyword``."""
     return _approx_match_count(crawl(spark, folder), keyword)
 
 
