@@ -130,9 +130,8 @@ def daily_word_count_stream(
     on_time = stream.withWatermark("fetched_at", delay).where(~is_late())
     unique = on_time.dropDuplicatesWithinWatermark(["fetch_id"])
     files = decode_rows(unique).withColumn("day", F.window("fetched_at", "1 day"))
-    counts = wo.word_count(files, by=["day"]).select(
-        F.to_date(F.col("day.start")).alias("fetch_day"), "word", "count"
-    )
+    # Tumbling day windows start at UTC midnight; the day is read in UTC too.
+    counts = wo.word_count(files, by=["day"]).select(tx.utc_date(F.col("day.start")).alias("fetch_day"), "word", "count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         vt.upsert(batch.sparkSession, table, DAILY_SCHEMA, batch, ["fetch_day", "word"], batch_id)
