@@ -67,6 +67,20 @@ def keyword_search(crawl: DataFrame, keyword: str | None, **kwargs) -> DataFrame
     return ranked.select("position", "link", "score")
 
 
+def search_texts(files: DataFrame, keyword: str | None) -> DataFrame:
+    """Ranked ``(position, link, score)`` over a table of ``(path, text)`` files.
+
+    For any table with a text column and a unique, non-null path per row: the
+    hits and the link come from the same row, so there is no per-path step and
+    no join; the text is used as it is (no decoding).
+    """
+    if keyword is None:
+        return files.sparkSession.createDataFrame([], "position int, link string, score bigint")
+    hits = so.with_hits_and_link(files.select("path", "text"), keyword).where(F.col("hits") > 0)
+    ranked = so.rank_results(so.collapse_links(so.add_path_bonus(hits, keyword)))
+    return ranked.select("position", "link", "score")
+
+
 def search_report(crawl: DataFrame, keyword: str | None, **kwargs) -> DataFrame:
     """``(position, line)`` with ``link / score`` lines in rank order."""
     return so.format_report(keyword_search(crawl, keyword, **kwargs))

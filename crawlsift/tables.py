@@ -148,6 +148,80 @@ def batch_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return bp.batch_match_counts(spark, table(spark, folder, "search_terms"), crawl(spark, folder))
 
 
+# Other text tables ---------------------------------------------------------
+
+# A page is its URL on the first line, then its HTML; a document's path is its
+# id, zero-padded to eight digits, under "doc/".
+PAGE_PATH = "url"
+DOC_PATH_WIDTH = 8
+
+
+def page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``pages`` table as ``(path, text)`` files: link line, then the page's HTML."""
+    pages = table(spark, folder, "pages")
+    return pages.select(F.col("url").alias("path"), F.concat_ws("\n", F.col("url"), F.col("html")).alias("text"))
+
+
+def doc_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``documents`` table as ``(path, text)`` files, one per document."""
+    docs = table(spark, folder, "documents")
+    path = F.concat(F.lit("doc/"), F.lpad(F.col("doc_id").cast("string"), DOC_PATH_WIDTH, "0"))
+    return docs.select(path.alias("path"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
+def pages_keyword_search(spark: SparkSession, folder: str, keyword: str | None = "the") -> DataFrame:
+    """Ranked links of the ``pages`` table for a keyword."""
+    return sp.search_texts(page_files(spark, folder), keyword)
+
+
+def documents_keyword_search(spark: SparkSession, folder: str, keyword: str | None = "tion") -> DataFrame:
+    """Ranked first lines of the ``documents`` table for a keyword."""
+    return sp.search_texts(doc_files(spark, folder), keyword)
+
+
+def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Token frequencies over the ``documents`` table."""
+    return wo.word_count(doc_files(spark, folder))
+
+
+# DuckDB statements over the ``pages`` and ``documents`` tables giving the same
+# rows as the three jobs above (their default keywords inlined); tests compare
+# the jobs with them.
+_SEARCH_SQL = r"""
+WITH files AS ({files}),
+lines AS (
+  SELECT path, unnest(string_split_regex(regexp_replace(body, '(
+|
+|
+)$', ''), '
+|
+|
+')) AS line
+  FROM files WHERE body <> ''),
+hits AS (SELECT path, count(*) AS hits FROM lines WHERE contains(line, '{kw}') GROUP BY path),
+scored AS (
+  SELECT f.path, regexp_extract(f.body, '^[^
+]*') AS link,
+         h.hits + CASE WHEN contains('{kw}', f.path) THEN 5 ELSE 0 END AS score
+  FROM hits h JOIN files f ON f.path = h.path),
+links AS (SELECT link, CAST(arg_max(score, path) AS BIGINT) AS score FROM scored GROUP BY link)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, link) AS INTEGER) AS position, link, score FROM links
+"""
+PAGES_KEYWORD_SEARCH_SQL = _SEARCH_SQL.format(
+    files="SELECT url AS path, url || chr(10) || html AS body FROM pages", kw="the"
+)
+DOCUMENTS_KEYWORD_SEARCH_SQL = _SEARCH_SQL.format(
+    files="SELECT 'doc/' || lpad(CAST(doc_id AS VARCHAR), 8, '0') AS path, text AS body FROM documents", kw="tion"
+)
+DOCUMENTS_WORD_COUNT_SQL = r"""
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(regexp_extract_all(text, '[^ 	
+
+]+')) AS word FROM documents)
+GROUP BY word
+"""
+
+
 # Lines and records --------------------------------------------------------
 
 
