@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from pyspark.sql import SparkSession
 
-        spark = SparkSession.builder.appName("crawlsift").getOrCreate()
+        spark = SparkSession.builder.appName("crawlsift").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "search":
         ranked = jobs.keyword_search_job(spark, args.input, args.output, args.keyword)
         jobs.print_report(ranked, sys.stdout)
