@@ -290,3 +290,23 @@ def test_word_count_sums_to_tokens(spark):
     total = counts.agg(F.sum("count")).collect()[0][0]
     n_tokens = wo.tokenize(crawl_files(crawl)).count()
     assert total == n_tokens
+
+
+def test_keyword_search_job_with_records_and_limit(spark, tmp_path):
+    root = str(tmp_path / "crawl")
+    write_tree(
+        root,
+        [
+            ("a.txt", b"http://e.test/a\nspark one##spark two##none"),
+            ("b.txt", b"http://e.test/b\n" + b"spark " * 40 + b"\nspark\n"),
+        ],
+    )
+    got = sorted(tuple(r) for r in jobs.keyword_search_job(spark, root, str(tmp_path / "o1"), "spark", delimiter="##").collect())
+    # Records: a.txt has two matching records; b.txt is one record. Links are first lines.
+    assert got == [(1, "http://e.test/a", 2), (2, "http://e.test/b", 1)]
+    got = sorted(
+        tuple(r) for r in jobs.keyword_search_job(spark, root, str(tmp_path / "o2"), "spark", max_line_bytes=20).collect()
+    )
+    # Lines of 20 bytes or more (with their line end) are dropped: a.txt's
+    # 26-byte second line and b.txt's 240-byte line; b.txt keeps "spark".
+    assert got == [(1, "http://e.test/b", 1)]
