@@ -4,10 +4,12 @@ The input is the crawl feed read as a stream (new Parquet files in a landing
 folder, oldest first). Every query keeps its progress in a checkpoint folder,
 so a restart resumes where it stopped without counting a file twice:
 
-- Re-deliveries are removed by streaming de-duplication on ``fetch_id`` (copies
-  are identical, also in their arrival time, so a short watermark bounds that
-  state), or by per-path streaming aggregation where the latest delivery of a
-  path must win.
+- Re-deliveries are removed by streaming de-duplication on ``fetch_id``. Copies
+  are identical, also in their arrival time, so a short watermark on arrival
+  time bounds that state.
+- Where the latest delivery of a path must win (standing searches), each
+  micro-batch is merged with the stored table of matching files; the streaming
+  state keeps no per-file entries, so it does not grow with the crawl.
 - Results are upserted after each micro-batch into versioned tables (see
   ``streaming.tables``); a replayed batch rewrites its own version.
 """
@@ -23,7 +25,7 @@ from crawlsift.operators import search as so
 from crawlsift.operators import words as wo
 from crawlsift.operators.multisearch import keyword_matches
 from crawlsift.streaming import tables as vt
-from crawlsift.sources.crawl import FETCH_ORDER, decode_rows
+from crawlsift.sources.crawl import FETCH_ORDER, decode_rows, latest_per_path
 
 CRAWL_SCHEMA = (
     "fetch_id bigint, path string, host string, fetched_at timestamp, ingested_at timestamp, "
@@ -49,17 +51,33 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def latest_file_hits(stream: DataFrame, keyword: str | None) -> DataFrame:
-    """Per path, the hits and link of its latest delivery (a stateful aggregate)."""
-    rows = so.with_hits_and_link(decode_rows(stream), keyword)
-    picked = F.max_by(F.struct("hits", "link"), F.struct(*FETCH_ORDER)).alias("v")
-    return rows.groupBy("path").agg(picked).select("path", F.col("v.hits").alias("hits"), F.col("v.link").alias("link"))
+def delivery_hits(stream: DataFrame, keyword: str | None) -> DataFrame:
+    """Per delivery (copies dropped): ``path``, its fetch order, ``hits`` and ``link``."""
+    rows = so.with_hits_and_link(decode_rows(unique_deliveries(stream)), keyword)
+    return rows.select("path", *FETCH_ORDER, "hits", F.when(F.col("hits") > 0, F.col("link")).alias("link"))
 
 
-FILE_HITS_SCHEMA = "path string, hits bigint, link string"
+FILE_HITS_SCHEMA = "path string, fetched_at timestamp, fetch_id bigint, hits bigint, link string"
 RANKED_SCHEMA = "position int, link string, score bigint"
 
 
+def merge_latest(spark, root: str, schema: str, batch: DataFrame, version: int, keep) -> DataFrame:
+    """Fold a micro-batch of deliveries into the per-path table and write ``version``.
+
+    The table holds, per path, its latest delivery when that delivery passes
+    ``keep`` (for searches: it matches). The batch carries every new delivery,
+    so a newer delivery that fails ``keep`` removes its path. Only the table and
+    the batch are read; the streaming state holds no per-file entries.
+    """
+    current = vt.read_latest(spark, root, schema, before=version)
+    cols = current.columns
+    values = [c for c in cols if c != "path"]
+    both = current.unionByName(batch.select(*cols))
+    latest = latest_per_path(both, values).select(*cols).where(keep)
+    vt.write_version(latest, root, version)
+    return spark.read.schema(schema).parquet(vt.version_path(root, version))
+
+
 def streaming_keyword_search(
     stream: DataFrame,
     keyword: str | None,
@@ -73,12 +91,11 @@ def streaming_keyword_search(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = vt.upsert(spark, files_table, FILE_HITS_SCHEMA, batch, ["path"], batch_id, F.col("hits") > 0)
+        files = merge_latest(spark, files_table, FILE_HITS_SCHEMA, batch, batch_id, F.col("hits") > 0)
         ranked = so.rank_results(so.collapse_links(so.add_path_bonus(files, keyword)))
         vt.write_version(ranked.select("position", "link", "score"), result_table, batch_id)
 
-    per_file = latest_file_hits(stream, keyword)
-    writer = per_file.writeStream.outputMode("update").foreachBatch(apply)
+    writer = delivery_hits(stream, keyword).writeStream.outputMode("append").foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
 
 
@@ -159,7 +176,9 @@ def streaming_keyword_hits(
     return _start(writer, checkpoint, available_now)
 
 
-BATCH_FILES_SCHEMA = "path string, link string, matches array<struct<kid:int,hits:bigint>>"
+BATCH_FILES_SCHEMA = (
+    "path string, fetched_at timestamp, fetch_id bigint, link string, matches array<struct<kid:int,hits:bigint>>"
+)
 BATCH_RANKED_SCHEMA = "keyword string, position int, link string, score bigint"
 ALERT_SCHEMA = "keyword string, link string, position int, score bigint, batch_id bigint"
 
@@ -192,16 +211,12 @@ def streaming_batch_search(
     With ``alerts_table``, a row ``(keyword, link, position, score, batch_id)``
     is appended the first time a link enters a keyword's top ``top``.
     """
-    rows = decode_rows(stream).select("path", *FETCH_ORDER, "text")
+    rows = decode_rows(unique_deliveries(stream)).select("path", *FETCH_ORDER, "text")
     matched = keyword_matches(rows, keywords)
-    picked = F.max_by(F.struct("link", "matches"), F.struct(*FETCH_ORDER)).alias("v")
-    per_file = matched.groupBy("path").agg(picked).select("path", "v.link", "v.matches")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = vt.upsert(
-            spark, files_table, BATCH_FILES_SCHEMA, batch, ["path"], batch_id, F.size("matches") > 0
-        )
+        files = merge_latest(spark, files_table, BATCH_FILES_SCHEMA, batch, batch_id, F.size("matches") > 0)
         ranked = _batch_ranked(files, kw_table)
         vt.write_version(ranked, result_table, batch_id)
         if alerts_table is not None:
@@ -214,5 +229,5 @@ def streaming_batch_search(
             cols = ["keyword", "link", "position", "score", "batch_id"]
             vt.write_version(seen.select(*cols).unionByName(fresh.select(*cols)), alerts_table, batch_id)
 
-    writer = per_file.writeStream.outputMode("update").foreachBatch(apply)
+    writer = matched.writeStream.outputMode("append").foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
