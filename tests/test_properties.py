@@ -45,3 +45,25 @@ def test_lines_under_limit_count_raw_bytes(spark, batch, limit):
 def test_tokens_never_empty(spark):
     df = spark.createDataFrame([("  \t\f\r\n ",), ("",)], "text string")
     assert df.select(F.size(tx.tokens("text"))).collect() == [(0,), (0,)]
+
+
+stored_lines = st.lists(
+    st.text(alphabet=["a", ":", "/", "-", "1", "9", "0", "\t", "\r", " ", "é"], max_size=24), min_size=1, max_size=80
+)
+
+
+@SETTINGS
+@given(stored_lines)
+def test_stored_line_parsers(spark, batch):
+    from crawlsift.sources import stored as sto
+
+    rows = [{"file": "f", "line": x} for x in batch] + [{"file": "f", "line": x + ":::///12"} for x in batch]
+    df = spark.createDataFrame([(r["file"], r["line"]) for r in rows], "file string, line string")
+    good, bad = bf.parse(rows, bf.HITS_LINE)
+    parsed = sto.parse_hit_lines(df)
+    assert sorted(tuple(r) for r in sto.well_formed(parsed, "file", "path", "hits").collect()) == sorted(good)
+    assert sorted(tuple(r) for r in sto.malformed(parsed).collect()) == sorted(bad)
+    good, bad = bf.parse(rows, bf.COUNT_LINE)
+    parsed = sto.parse_count_lines(df)
+    assert sorted(tuple(r) for r in sto.well_formed(parsed, "file", "word", "count").collect()) == sorted(good)
+    assert sorted(tuple(r) for r in sto.malformed(parsed).collect()) == sorted(bad)
