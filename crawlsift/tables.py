@@ -104,6 +104,20 @@ def keyword_hits_by_host(spark: SparkSession, folder: str, keyword: str | None =
     )
 
 
+def host_search_report(spark: SparkSession, folder: str, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
+    """``(host, position, link, score)``: each host's files ranked for a keyword.
+
+    The keyword search's rules, with links collapsed and ranked within each
+    host; the ranking splits a host holding a large share of the crawl over
+    many tasks.
+    """
+    if keyword is None:
+        return spark.createDataFrame([], "host string, position int, link string, score bigint")
+    hits = sp.file_hits(crawl(spark, folder), keyword, keep=["host"])
+    results = so.collapse_links(so.add_path_bonus(hits, keyword), group=["host"])
+    return so.rank_results(results, group=["host"]).select("host", "position", "link", "score")
+
+
 def keyword_search_window(
     spark: SparkSession,
     folder: str,
