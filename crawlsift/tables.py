@@ -171,9 +171,12 @@ DOC_PATH_WIDTH = 8
 
 
 def page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``pages`` table as ``(path, text)`` files: link line, then the page's HTML."""
+    """The ``pages`` table as ``(path, text)`` files: link line, then the page's HTML.
+
+    A page missing its URL or its HTML has no text, so it matches nothing.
+    """
     pages = table(spark, folder, "pages")
-    return pages.select(F.col("url").alias("path"), F.concat_ws("\n", F.col("url"), F.col("html")).alias("text"))
+    return pages.select(F.col("url").alias("path"), F.concat(F.col("url"), F.lit("\n"), F.col("html")).alias("text"))
 
 
 def doc_files(spark: SparkSession, folder: str) -> DataFrame:
