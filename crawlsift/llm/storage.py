@@ -1,0 +1,23 @@
+"""Intermediate tables on the storage that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from crawlsift.session import ensure_checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder, and read back.
+
+    Later jobs start from the written rows: no lineage to recompute when an
+    executor is lost, the same values for every reader, columns pruned at the
+    scan, and a known size, from which Spark chooses between broadcast and
+    shuffled joins by itself.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
