@@ -146,7 +146,8 @@ def near_duplicates(
     stars = _stars(stored(banded.join(sizes, "key")))
 
     involved = stars.select("node").distinct().withColumnRenamed("node", "id")
-    texts = stored(rows.join(involved, "id").dropDuplicates(["id"]))
+    # Ids involved grow with the corpus, so texts meet them by a shuffle at every size.
+    texts = stored(rows.join(involved.hint("merge"), "id").dropDuplicates(["id"]))
     first = stars.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
     links = _confirmed(first, texts, width, percent)
     found = stored(connected_components(links))
