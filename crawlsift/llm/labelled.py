@@ -14,4 +14,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, use: Column,
     known = labels.where(use & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(drawn, "doc_id").select("text", "label")
+    return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")  # ``most`` short rows
