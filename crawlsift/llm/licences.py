@@ -50,14 +50,15 @@ NOTICES = {
 
 
 def _words(text: Column) -> Column:
-    """Runs of letters and digits, in lower case."""
+    """Runs of letters and digits, in lower case; an empty last one, where the text ends with something else."""
     started = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"^[^\p{L}\p{N}]+", "")
     return F.split(started, r"[^\p{L}\p{N}]+")
 
 
 def _shingles(words: Column) -> Column:
     def of(w: Column) -> Column:
-        places = F.when(F.size(w) >= _WIDTH, F.sequence(F.lit(0), F.size(w) - _WIDTH)).otherwise(F.array().cast("array<int>"))
+        last = F.size(w) - (F.element_at(w, -1) == "").cast("int") - _WIDTH
+        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
         return F.transform(places, lambda i: F.xxhash64(*[w[i + k] for k in range(_WIDTH)]))
 
     return F.transform(F.array(words), of)[0]  # bound, so that a text is split once

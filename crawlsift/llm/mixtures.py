@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crawlsift.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-_PART = F.shiftright("at", 33)  # the partition in monotonically_increasing_id
+_ROW_BITS = 33  # monotonically_increasing_id has the partition above these bits
 
 
 def letter_share(text: Column) -> Column:
@@ -58,7 +58,7 @@ def _last_keys(items: DataFrame, budgets: DataFrame) -> DataFrame:
     later row whose size comes nearest to the gap that is left, if it makes the gap smaller.
     """
     placed = stored(items.orderBy("source", "key").withColumn("at", F.monotonically_increasing_id()))
-    parts = placed.withColumn("part", _PART)
+    parts = placed.withColumn("part", F.shiftright("at", _ROW_BITS))
     sums = parts.groupBy("source", "part").agg(F.sum("size").alias("sum"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, weight: Column, size: Column, seed: int = 0, id
     )
     items = stored(measured.select("source", "size", "key"))
     targets = stored(source_targets(items.groupBy("source").agg(F.sum("size").alias("source_size"))))
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int")
+    passes = F.floor(F.col("target") / F.greatest(F.lit(1), "source_size")).cast("int")
     budgets = targets.withColumn("passes", passes).withColumn("budget", F.col("target") - passes * F.col("source_size"))
     plan = stored(
         budgets.join(_last_keys(items, budgets), F.col("source").eqNullSafe(F.col("s"))).select(
