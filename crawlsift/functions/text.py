@@ -74,27 +74,26 @@ def split_lines(text: str | Column) -> Column:
     into LF with byte-level replaces, so the split is on one literal character
     (no regular expression), which is several times faster.
     """
-    t = col_of(text)
-    norm = F.replace(F.replace(t, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    body = F.when(norm.endswith("\n"), norm.substr(F.lit(1), F.char_length(norm) - F.lit(1))).otherwise(norm)
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
+    norm = F.replace(F.replace(col_of(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return _without_empty_last(F.split(norm, "\n"))
+
+
+def _without_empty_last(parts: Column) -> Column:
+    """The parts, less an empty last one; bound to a name, so that the text is split once."""
+    return F.transform(
+        F.array(parts), lambda p: F.when(F.element_at(p, -1) == "", F.slice(p, 1, F.size(p) - 1)).otherwise(p)
+    )[0]
 
 
 def split_records(text: str | Column, delimiter: str) -> Column:
-    """Records cut at each occurrence of a literal delimiter, left to right.
+    """Records cut at each occurrence of a literal delimiter, left to right without overlap.
 
     A delimiter at the very end adds no empty record; two adjacent delimiters
     give an empty record; an empty text has none.
     """
     if delimiter is None or delimiter == "":
         raise ValueError("the record delimiter must be a non-empty string")
-    t = col_of(text)
-    # Drop one trailing delimiter, then split on the delimiter as a literal.
-    body = F.when(
-        t.endswith(delimiter), t.substr(F.lit(1), F.char_length(t) - F.lit(len(delimiter)))
-    ).otherwise(t)
-    quoted = _java_quote(delimiter)
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(body, quoted))
+    return _without_empty_last(F.split(col_of(text), _java_quote(delimiter)))
 
 
 def _java_quote(literal: str) -> str:

@@ -96,10 +96,11 @@ def print_report(ranked: DataFrame, out: TextIO = sys.stdout) -> int:
 
 
 def word_count_job(spark: SparkSession, input_dir: str, output_dir: str, *, single_file: bool = False, **scan) -> DataFrame:
-    """Run the word-count job; returns the stored counts read back as ``(word, count)``."""
+    """Run the word-count job; returns the counts it stored, ``(word, count)``."""
     sink.check_no_overlap(spark, output_dir, [input_dir])
     lines = tf.scan_lines(spark, input_dir, **scan)
-    counts = wo.word_count(lines, column="line")
+    ensure_checkpoint_dir(spark)
+    # Computed once, for the stored lines and for the caller.
+    counts = wo.word_count(lines, column="line").checkpoint()
     sink.write_word_counts(counts, output_dir, single_file=single_file)
-    parsed = st.parse_count_lines(st.read_stored_lines(spark, output_dir))
-    return parsed.where(F.col("ok")).select("word", "count")
+    return counts.select("word", "count")

@@ -4,9 +4,9 @@ The input is the crawl feed read as a stream (new Parquet files in a landing
 folder, oldest first). Every query keeps its progress in a checkpoint folder,
 so a restart resumes where it stopped without counting a file twice:
 
-- Re-deliveries are removed by streaming de-duplication on ``fetch_id``. Copies
-  are identical, also in their arrival time, so a short watermark on arrival
-  time bounds that state.
+- Word counts remember every counted ``fetch_id``, so a re-delivery never counts
+  again and a file counts however late it lands. That state holds one number
+  per fetch.
 - Where the latest delivery of a path must win (standing searches), each
   micro-batch is merged with the stored table of matching files; the streaming
   state keeps no per-file entries, so it does not grow with the crawl.
@@ -31,8 +31,6 @@ CRAWL_SCHEMA = (
     "fetch_id bigint, path string, host string, fetched_at timestamp, ingested_at timestamp, "
     "http_status int, content binary"
 )
-# Copies of a delivery share their arrival time; this bounds the de-duplication state.
-COPY_WATERMARK = "1 hour"
 # Files arriving later than this after their fetch are too late for daily counts.
 LATE_LIMIT_HOURS = 48
 
@@ -52,8 +50,8 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def delivery_hits(stream: DataFrame, keyword: str | None) -> DataFrame:
-    """Per delivery (copies dropped): ``path``, its fetch order, ``hits`` and ``link``."""
-    rows = so.with_hits_and_link(decode_rows(unique_deliveries(stream)), keyword)
+    """Per delivery: ``path``, its fetch order, ``hits`` and ``link``."""
+    rows = so.with_hits_and_link(decode_rows(stream), keyword)
     return rows.select("path", *FETCH_ORDER, "hits", F.when(F.col("hits") > 0, F.col("link")).alias("link"))
 
 
@@ -102,16 +100,11 @@ def streaming_keyword_search(
 WORD_COUNT_SCHEMA = "word string, count bigint"
 
 
-def unique_deliveries(stream: DataFrame, watermark_col: str = "ingested_at", delay: str = COPY_WATERMARK) -> DataFrame:
-    """Drop re-delivered copies (same ``fetch_id``) with bounded state."""
-    return stream.withWatermark(watermark_col, delay).dropDuplicatesWithinWatermark(["fetch_id"])
-
-
 def streaming_word_count(
     stream: DataFrame, *, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert running per-word totals into the versioned ``table`` per batch."""
-    files = decode_rows(unique_deliveries(stream))
+    files = decode_rows(stream.dropDuplicates(["fetch_id"]))
     counts = wo.word_count(files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -139,16 +132,12 @@ def daily_word_count_stream(
     """Per fetch-day token counts; rows later than 48 h after their fetch are set aside.
 
     Returns the counting query and the query that appends the late rows to
-    ``late_table``. The watermark on ``fetched_at`` lets the state of finished
-    days be dropped; since the feed arrives in arrival order, no row inside the
-    48-hour rule is ever behind it.
+    ``late_table``. Whether a row is late only depends on its own two times, so
+    the order in which files land doesn't change the counts.
     """
-    delay = f"{LATE_LIMIT_HOURS + 1} hours"
-    on_time = stream.withWatermark("fetched_at", delay).where(~is_late())
-    unique = on_time.dropDuplicatesWithinWatermark(["fetch_id"])
-    files = decode_rows(unique).withColumn("day", F.window("fetched_at", "1 day"))
-    # Tumbling day windows start at UTC midnight; the day is read in UTC too.
-    counts = wo.word_count(files, by=["day"]).select(tx.utc_date(F.col("day.start")).alias("fetch_day"), "word", "count")
+    files = decode_rows(stream.where(~is_late()).dropDuplicates(["fetch_id"]))
+    counts = wo.word_count(files.withColumn("fetch_day", tx.utc_date("fetched_at")), by=["fetch_day"])
+    counts = counts.select("fetch_day", "word", "count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         vt.upsert(batch.sparkSession, table, DAILY_SCHEMA, batch, ["fetch_day", "word"], batch_id)
@@ -169,7 +158,7 @@ def streaming_keyword_hits(
     remembered in the query's state, so copies and later re-deliveries add
     nothing, also across restarts (Spark's file sink commits each batch once).
     """
-    rows = so.with_hits_and_link(decode_rows(unique_deliveries(stream)), keyword).where(F.col("hits") > 0)
+    rows = so.with_hits_and_link(decode_rows(stream), keyword).where(F.col("hits") > 0)
     first = rows.dropDuplicates(["path"])
     lines = first.select(F.concat("path", F.lit(":::///"), F.col("hits").cast("string")).alias("value"))
     writer = lines.writeStream.format("text").option("path", output).outputMode("append")
@@ -211,7 +200,7 @@ def streaming_batch_search(
     With ``alerts_table``, a row ``(keyword, link, position, score, batch_id)``
     is appended the first time a link enters a keyword's top ``top``.
     """
-    rows = decode_rows(unique_deliveries(stream)).select("path", *FETCH_ORDER, "text")
+    rows = decode_rows(stream).select("path", *FETCH_ORDER, "text")
     matched = keyword_matches(rows, keywords)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,7 @@ given they use a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from typing import TextIO
 
@@ -207,18 +208,11 @@ def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
 _SEARCH_SQL = r"""
 WITH files AS ({files}),
 lines AS (
-  SELECT path, unnest(string_split_regex(regexp_replace(body, '(
-|
-|
-)$', ''), '
-|
-|
-')) AS line
+  SELECT path, unnest(string_split_regex(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
   FROM files WHERE body <> ''),
 hits AS (SELECT path, count(*) AS hits FROM lines WHERE contains(line, '{kw}') GROUP BY path),
 scored AS (
-  SELECT f.path, regexp_extract(f.body, '^[^
-]*') AS link,
+  SELECT f.path, regexp_extract(f.body, '^[^\r\n]*') AS link,
          h.hits + CASE WHEN contains('{kw}', f.path) THEN 5 ELSE 0 END AS score
   FROM hits h JOIN files f ON f.path = h.path),
 links AS (SELECT link, CAST(arg_max(score, path) AS BIGINT) AS score FROM scored GROUP BY link)
@@ -232,9 +226,7 @@ DOCUMENTS_KEYWORD_SEARCH_SQL = _SEARCH_SQL.format(
 )
 DOCUMENTS_WORD_COUNT_SQL = r"""
 SELECT word, CAST(count(*) AS BIGINT) AS count
-FROM (SELECT unnest(regexp_extract_all(text, '[^ 	
-
-]+')) AS word FROM documents)
+FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)
 GROUP BY word
 """
 
@@ -345,6 +337,12 @@ def approx_match_count(spark: SparkSession, folder: str, keyword: str | None = D
     return _approx_match_count(crawl(spark, folder), keyword)
 
 
+def _clear(spark: SparkSession, folder: str, output: str) -> None:
+    """Make way for ``output``, unless it overlaps the tables in ``folder``."""
+    sink.check_no_overlap(spark, output, [folder])
+    set_aside(spark, output)
+
+
 # Stored outputs -----------------------------------------------------------
 
 
@@ -352,7 +350,7 @@ def read_stored_hits(spark: SparkSession, folder: str, quarantine: str | None =
     """``(file, path, hits)`` from stored hit lines; malformed lines are quarantined."""
     parsed = st.parse_hit_lines(table(spark, folder, "hit_lines"))
     out = quarantine or scratch_folder(spark, "hit-lines-quarantine")
-    set_aside(spark, out)
+    _clear(spark, folder, out)
     st.malformed(parsed).write.mode("errorifexists").parquet(out)
     return st.well_formed(parsed, "file", "path", "hits")
 
@@ -361,7 +359,7 @@ def read_stored_word_counts(spark: SparkSession, folder: str, quarantine: str |
     """``(file, word, count)`` from stored count lines; malformed lines are quarantined."""
     parsed = st.parse_count_lines(table(spark, folder, "count_lines"))
     out = quarantine or scratch_folder(spark, "count-lines-quarantine")
-    set_aside(spark, out)
+    _clear(spark, folder, out)
     st.malformed(parsed).write.mode("errorifexists").parquet(out)
     return st.well_formed(parsed, "file", "word", "count")
 
@@ -370,13 +368,15 @@ def merge_word_counts(spark: SparkSession, folder: str, output: str | None = Non
     """New running totals: stored word counts plus the crawl's, stored as text."""
     parsed = st.parse_count_lines(table(spark, folder, "count_lines"))
     stored = st.well_formed(parsed, "word", "count")
-    merged = wo.merge_counts(stored, wp.word_count(crawl(spark, folder)))
+    ensure_checkpoint_dir(spark)
+    # Computed once, for the stored lines and for the caller.
+    merged = wo.merge_counts(stored, wp.word_count(crawl(spark, folder))).checkpoint()
     out = output or scratch_folder(spark, "word-counts")
-    set_aside(spark, out + "-quarantine")
+    sink.check_no_overlap(spark, out, [folder])
+    _clear(spark, folder, out + "-quarantine")
     st.malformed(parsed).write.mode("errorifexists").parquet(out + "-quarantine")
     sink.write_word_counts(merged, out)
-    lines = st.parse_count_lines(st.read_stored_lines(spark, out))
-    return st.well_formed(lines, "word", "count")
+    return merged.select("word", "count")
 
 
 # Search runs --------------------------------------------------------------
@@ -397,8 +397,8 @@ def stored_search_report(
     """Each finished run's ranked report, rebuilt from its stored hit files.
 
     Malformed stored lines (with their file) go to ``<output>/quarantine`` and
-    stored paths naming no crawl file to ``<output>/unknown_paths``; with
-    ``report`` each run's report lines and match count are printed to it.
+    stored paths naming no crawl file to ``<output>/unknown_paths``. Each
+    run's report lines and match count are printed to ``report``, by default the terminal.
     """
     runs, terms, hit_lines, crawl_df = _runs(spark, folder)
     out = output or scratch_folder(spark, "stored-report")
@@ -410,12 +410,11 @@ def stored_search_report(
         ("quarantine", rp.stored_run_quarantine(runs, terms, hit_lines)),
         ("unknown_paths", rp.unknown_stored_paths(finished, hit_lines, links)),
     ]:
-        set_aside(spark, f"{out}/{name}")
+        _clear(spark, folder, f"{out}/{name}")
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
     scores = rp.stored_scores(finished, hit_lines, links)
     ranked = so.rank_results(scores, group=["run_id"]).select("run_id", "position", "link", "score")
-    if report is not None:
-        rp.print_run_reports(ranked, report)
+    rp.print_run_reports(ranked, report or sys.stdout)
     return ranked
 
 

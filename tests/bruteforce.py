@@ -121,11 +121,8 @@ def kept_lines(data, limit):
 
 
 def records(text, delim):
-    if text == "":
-        return []
-    if text.endswith(delim):
-        text = text[: -len(delim)]
-    return text.split(delim)
+    found = text.split(delim)
+    return found[:-1] if found[-1] == "" else found
 
 
 def rank(pairs):
