@@ -4,15 +4,18 @@
     python -m crawlsift wordcount <input> <output>
 
 ``search`` stores ``path:::///hits`` lines in ``<output>``, then prints one
-``link / score`` line per ranked link and the match count. ``wordcount`` stores
+``link / score`` line per ranked link, the match count and the search time. ``wordcount`` stores
 ``word<TAB>count`` lines in ``<output>``. Both replace earlier output (moved
-aside) and refuse an output folder that overlaps the input.
+aside) and refuse an output folder that overlaps the input. With ``--delimiter``
+records end there instead of at line ends; ``--max-line-bytes`` leaves out records
+of that size or more.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from crawlsift.plans import jobs
 from crawlsift.session import local_session
@@ -28,6 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     w = sub.add_parser("wordcount", help="count whitespace-separated tokens")
     w.add_argument("input")
     w.add_argument("output")
+    for job in (s, w):
+        job.add_argument("--delimiter", help="literal text that ends a record")
+        job.add_argument("--max-line-bytes", type=int, help="leave out records of this size or more")
     parser.add_argument("--cores", type=int, default=0, help="run locally on this many cores")
     args = parser.parse_args(argv)
 
@@ -37,11 +43,15 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName("crawlsift").config("spark.ui.enabled", "false").getOrCreate()
+    reader = {"delimiter": args.delimiter, "max_line_bytes": args.max_line_bytes}
     if args.command == "search":
-        ranked = jobs.keyword_search_job(spark, args.input, args.output, args.keyword)
+        began = time.monotonic()
+        ranked = jobs.keyword_search_job(spark, args.input, args.output, args.keyword, **reader)
+        took = time.monotonic() - began
         jobs.print_report(ranked, sys.stdout)
+        print(f"Search time: {1000 * took:.0f} ms")
     else:
-        jobs.word_count_job(spark, args.input, args.output)
+        jobs.word_count_job(spark, args.input, args.output, **reader)
     return 0
 
 
