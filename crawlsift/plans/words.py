@@ -1,9 +1,8 @@
 """Word-count plans over the crawl table.
 
-Counting needs all of a file's text, so copies are removed on the raw rows first
-(one hash-partitioned shuffle of the bodies; skipped with ``unique_paths=True``
-for a landed table). Tokenizing and the map-side partial count then run in the
-same stage, and only partial counts per token cross the second shuffle.
+Counting needs all of a file's text, so surplus deliveries are left out at the
+scan (see ``sources.crawl``). Tokenizing and the map-side partial count run in the
+same stage, and only partial counts per token cross a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions import text as tx
 from crawlsift.operators import words as wo
-from crawlsift.sources.crawl import FETCH_ORDER, crawl_files, dedupe_files, readable_rows, with_decoded_bytes
+from crawlsift.sources.crawl import crawl_files
 from crawlsift.sources.lines import kept_lines_array
 
 
@@ -49,8 +48,6 @@ def top_words(crawl: DataFrame, k: int = 100, **kwargs) -> DataFrame:
 
 def word_count_max_length(crawl: DataFrame, limit: int, *, unique_paths: bool = False) -> DataFrame:
     """``(word, count)`` over the lines kept under the reader's size limit."""
-    rows = dedupe_files(readable_rows(crawl).select("path", *FETCH_ORDER, "content"), unique_paths=unique_paths)
-    decoded = with_decoded_bytes(rows, ["path"]).where(F.col("raw").isNotNull())
-    decoded = decoded.withColumn("text", tx.utf8_text("raw"))
-    lines = decoded.select(F.explode(kept_lines_array(limit)).alias("line"))
+    files = crawl_files(crawl, unique_paths=unique_paths, keep_bytes=True)
+    lines = files.select(F.explode(kept_lines_array(limit)).alias("line"))
     return wo.word_count(lines, column="line")

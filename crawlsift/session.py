@@ -1,11 +1,12 @@
-"""Session helpers: a local session for tests and tools, and the checkpoint folder."""
+"""Session helpers: a local session for tests and tools, the checkpoint folder and tables stored in it."""
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,3 +51,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="crawlsift-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame, **options: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder, and read back.
+
+    Later jobs start from the written rows: no lineage to recompute when an
+    executor is lost, the same values for every reader, and a known size, from
+    which Spark chooses between broadcast and shuffled joins by itself.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -14,30 +14,28 @@ Two ways to remove copies, chosen by what the caller does next:
 - ``latest_per_path`` on a per-file result that is small (hits, a link): the
   expensive per-file work runs once per row with no shuffle, and only the small
   result is shuffled by path.
-- ``dedupe_files`` on the decoded texts themselves, for work that needs all of a
-  file's text (token counts). This shuffles the file bodies once, hash
-  partitioned by path. A table landed by ``ingest_crawl_pages`` is already free
-  of copies; pass ``unique_paths=True`` to skip this shuffle for such input.
+- ``file_rows`` for work that needs all of a file's text (token counts). Surplus
+  deliveries are found from the narrow columns, and the scan of the bodies
+  leaves them out, so file bodies never cross a shuffle while the list of
+  surplus rows is small enough to broadcast. A table landed by
+  ``ingest_crawl_pages`` is already free of copies; pass ``unique_paths=True``
+  to skip the search for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.functions import codecs
 from crawlsift.functions import text as tx
+from crawlsift.session import stored
 
-CRAWL_COLUMNS = ["fetch_id", "path", "host", "fetched_at", "ingested_at", "http_status", "content"]
 # Order that decides which delivery of a path is the file: the latest fetch.
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
 
-def read_crawl_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read a crawl table stored as Parquet."""
-    return spark.read.parquet(path)
-
-
 def readable_rows(crawl: DataFrame) -> DataFrame:
     """Rows that stand for a readable file: a visible name and non-null content."""
     return crawl.where(F.col("content").isNotNull() & ~tx.is_hidden("path"))
@@ -86,16 +84,44 @@ def latest_per_path(rows: DataFrame, value_cols: list[str]) -> DataFrame:
     return rows.groupBy("path").agg(picked).select("path", *[F.col("_v")[c].alias(c) for c in value_cols])
 
 
-def dedupe_files(rows: DataFrame, *, unique_paths: bool = False) -> DataFrame:
-    """One row per path: its latest delivery, whole rows kept.
+def _located(crawl: DataFrame) -> DataFrame:
+    """``crawl`` with ``_file`` and ``_row``: where in its Parquet files each row is.
+
+    Rows that come from elsewhere are stored as Parquet first.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        return crawl.select("*", *place)
+    except AnalysisException:
+        return stored(crawl).select("*", *place)
+
+
+def _surplus_deliveries(located: DataFrame) -> DataFrame:
+    """``(_file, _row)`` of every delivery with content that isn't the file at its path.
+
+    Of ``content`` only nulls are looked for, which Parquet's statistics rule out
+    for most row groups without reading them.
+    """
+    place = ["_file", "_row"]
+    delivery = F.struct(*FETCH_ORDER, *place)
+    empty = located.where(F.col("content").isNull()).select(*place)
+    found = located.where(~tx.is_hidden("path")).select("path", *FETCH_ORDER, *place).join(empty, place, "left_anti")
+    latest = found.groupBy("path").agg(F.max(delivery).alias("latest"), F.count("*").alias("n")).where("n > 1")
+    return found.join(latest, "path").where(delivery != F.col("latest")).select(*place)
+
+
+def file_rows(crawl: DataFrame, cols: list[str], *, unique_paths: bool = False) -> DataFrame:
+    """``cols`` and ``content`` of one row per readable path: its latest delivery.
 
-    Shuffles the rows once, hash partitioned by path, and ranks deliveries within
-    each path. Skipped when the caller knows the paths are already unique.
+    ``unique_paths`` says that the caller knows of no path with several deliveries.
     """
     if unique_paths:
-        return rows
-    w = Window.partitionBy("path").orderBy(*[F.col(c).desc() for c in FETCH_ORDER])
-    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+        return readable_rows(crawl).select(*cols, "content")
+    located = _located(crawl)
+    # Stored without encodings, so that Spark sees from the files' size what a broadcast would take.
+    surplus = stored(_surplus_deliveries(located), compression="none", **{"parquet.enable.dictionary": "false"})
+    rows = readable_rows(located).select(*cols, "content", "_file", "_row")
+    return rows.join(surplus, ["_file", "_row"], "left_anti").select(*cols, "content")
 
 
 def crawl_files(
@@ -103,15 +129,13 @@ def crawl_files(
 ) -> DataFrame:
     """The crawl as files: one row per readable path with its decoded ``text``.
 
-    Copies are removed on the raw rows, before decoding, so the shuffle moves
-    compressed bytes for ``.gz`` files and the decoder runs once per file. With
+    Copies are removed on the raw rows, so the decoder runs once per file. With
     ``keep_bytes`` the decoded bytes before UTF-8 repair are kept as ``raw``.
     """
     cols = ["path", *FETCH_ORDER]
     for c in keep or []:
         if c not in cols:
             cols.append(c)
-    rows = dedupe_files(readable_rows(crawl).select(*cols, "content"), unique_paths=unique_paths)
-    rows = with_decoded_bytes(rows, cols)
+    rows = with_decoded_bytes(file_rows(crawl, cols, unique_paths=unique_paths), cols)
     extra = ["raw"] if keep_bytes else []
     return rows.where(F.col("raw").isNotNull()).select(*cols, tx.utf8_text("raw").alias("text"), *extra)

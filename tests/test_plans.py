@@ -7,6 +7,7 @@ import pytest
 from crawlsift import tables
 from crawlsift.plans import search as sp
 from crawlsift.plans import words as wp
+from crawlsift.sources.crawl import crawl_files
 
 
 def physical(df) -> str:
@@ -53,7 +54,13 @@ def test_search_shuffles_no_file_bodies(spark, folder):
 def test_word_count_combines_before_the_shuffle(spark, folder):
     plan = physical(wp.word_count(tables.crawl(spark, folder)))
     assert "partial_count" in plan
-    assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [wp.word_count, wp.page_word_counts, crawl_files])
+def test_dropping_copies_shuffles_and_sorts_no_file_bodies(spark, folder, job):
+    df = job(tables.crawl(spark, folder))
+    assert not any("content" in i or "text" in i for i in exchange_inputs(df))
+    assert "Window" not in physical(df) and "Sort " not in physical(df)
 
 
 @pytest.mark.parametrize("partitions", ["1", "13"])

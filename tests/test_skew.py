@@ -38,7 +38,7 @@ def test_hot_copies_count_once(spark):
 def test_copies_are_dropped_before_the_shuffle(spark):
     crawl = skewed_crawl(spark)
     plan = wp.word_count(crawl)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
     plan = sp.search_results(crawl, "the")._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
     n_after_partial = sp.file_hits(crawl, "the").count()
