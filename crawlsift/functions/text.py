@@ -109,10 +109,6 @@ def lines_with_ends(text: str | Column) -> Column:
     )
 
 
-def strip_line_end(line: str | Column) -> Column:
-    return F.regexp_replace(col_of(line), TAIL, "")
-
-
 def first_line(text: str | Column) -> Column:
     """A text's first line, untrimmed; null when the text has no line."""
     t = col_of(text)

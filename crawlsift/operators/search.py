@@ -21,12 +21,6 @@ def filter_contains(lines: DataFrame, keyword: str | None, column: str = "line")
     return lines.where(tx.contains_keyword(column, keyword))
 
 
-def explode_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One ``(path, line)`` row per line occurrence of each file's ``text``."""
-    keep = keep or []
-    return files.select("path", *keep, F.explode(tx.split_lines("text")).alias("line"))
-
-
 def with_hits_and_link(files: DataFrame, keyword: str | None) -> DataFrame:
     """Add ``hits`` (matching lines) and ``link`` (first line) to each file row.
 

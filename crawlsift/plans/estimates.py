@@ -8,6 +8,8 @@ skip the per-path de-duplication that exact counts need.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from crawlsift.functions import text as tx
 from crawlsift.operators import search as so
 from crawlsift.operators import words as wo
 from crawlsift.plans import words as wp
-from crawlsift.sources.crawl import decode_rows
+from crawlsift.sources.crawl import crawl_files, decode_rows
 
 # Relative standard deviation of the sketches: 1%, well inside a 5% bound.
 SKETCH_RSD = 0.01
@@ -44,3 +46,23 @@ def approx_top_words(crawl: DataFrame, k: int = 100) -> DataFrame:
     """
     top = wo.top_words(wp.word_count(crawl), k)
     return top.select("word", F.col("count").cast("double").alias("est_count"))
+
+
+def frequent_words(crawl: DataFrame, support: float = 0.001, error: float = 0.0001, **kwargs) -> DataFrame:
+    """``(word, est_count)``: the tokens that make up at least ``support`` of all tokens.
+
+    Tasks keep a frequent-items sketch of fixed size instead of a count per
+    distinct word, and page bodies are read once. With N tokens in all, every token
+    that occurs ``support * N`` times is returned and none that occurs less than
+    ``(support - error) * N`` times. ``est_count`` is at least the exact count
+    and at most ``error * N`` above it.
+    """
+    if not 0 < error < support:
+        raise ValueError("the error must be positive and below the support")
+    most = math.ceil(1 / (support - error))  # so many tokens at most can be that frequent
+    # A sketch of n items errs by at most 3.5 / n of all tokens, and only names those that occur more than twice that.
+    tracked = max(most, math.ceil(3.5 / min(error, support / 2)))
+    words = wo.tokenize(crawl_files(crawl, **kwargs))
+    sketch = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = sketch.select("n", F.inline("top")).where(F.col("count") >= support * F.col("n"))
+    return found.select(F.col("item").alias("word"), F.col("count").alias("est_count"))

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from crawlsift.functions import text as tx
 
 
-def file_path_column() -> Column:
-    """The file's path as the file system names it (Spark reports it URI-encoded)."""
-    encoded = F.col("_metadata.file_path")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def decoded_path(file: str = "file") -> Column:
+    """A file's path as the file system names it, from the URI-encoded one that Spark reports."""
+    return F.url_decode(F.replace(F.col(file), F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def _reader(spark: SparkSession, recursive: bool, delimiter: str | None):
@@ -34,8 +33,10 @@ def _reader(spark: SparkSession, recursive: bool, delimiter: str | None):
 
 
 def raw_lines(spark: SparkSession, paths: str | list[str], *, recursive: bool = True, delimiter: str | None = None) -> DataFrame:
-    """``(path, line, start, rid)`` with the line's undecoded bytes as a string.
+    """``(file, line, start, rid)`` with the line's undecoded bytes as a string.
 
+    ``file`` is URI-encoded. It groups lines as well as the path does, so
+    aggregates use it and decode one path per file (see ``decoded_path``).
     ``start`` is the byte offset of the split the line was read from and ``rid``
     grows with the read order inside a task, so ``(start, rid)`` orders a file's
     lines.
@@ -43,14 +44,14 @@ def raw_lines(spark: SparkSession, paths: str | list[str], *, recursive: bool =
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = _reader(spark, recursive, delimiter).load(paths)
     rows = raw.select(
-        file_path_column().alias("path"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("start"),
     ).withColumn("rid", F.monotonically_increasing_id())
-    return rows.where(~tx.is_hidden("path"))
+    return rows.where(~tx.is_hidden("file"))
 
 
-def scan_lines(
+def file_lines(
     spark: SparkSession,
     paths: str | list[str],
     *,
@@ -58,7 +59,7 @@ def scan_lines(
     delimiter: str | None = None,
     max_line_bytes: int | None = None,
 ) -> DataFrame:
-    """``(path, line)``: one row per line (or delimited record) of every file.
+    """``(file, line)``: one row per line (or delimited record) of every file, with its encoded path.
 
     ``max_line_bytes`` drops records whose size plus a one-byte terminator (or
     the delimiter's size) is at or above the limit.
@@ -67,12 +68,12 @@ def scan_lines(
     if max_line_bytes is not None:
         end = 1 if delimiter is None else len(delimiter.encode("utf-8"))
         rows = rows.where(F.octet_length("line") + F.lit(end) < F.lit(max_line_bytes))
-    return rows.select("path", tx.utf8_text(F.col("line").cast("binary")).alias("line"))
+    return rows.select("file", tx.utf8_text(F.col("line").cast("binary")).alias("line"))
 
 
-def scan_plain_lines(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
-    """``(line)``: lines without their path."""
-    return scan_lines(spark, paths, **options).select("line")
+def scan_lines(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
+    """``(path, line)``: the lines of ``file_lines`` with the path of their file."""
+    return file_lines(spark, paths, **options).select(decoded_path(), "line")
 
 
 def first_line_of(lines: DataFrame) -> F.Column:
@@ -88,5 +89,5 @@ def scan_links(spark: SparkSession, paths: str | list[str], *, recursive: bool =
     Partial aggregation leaves one row per file per task before the shuffle.
     """
     rows = raw_lines(spark, paths, recursive=recursive).where(F.col("start") == 0)
-    links = rows.groupBy("path").agg(F.min_by("line", "rid").alias("link"))
-    return links.select("path", tx.utf8_text(F.col("link").cast("binary")).alias("link"))
+    links = rows.groupBy("file").agg(F.min_by("line", "rid").alias("link"))
+    return links.select(decoded_path(), tx.utf8_text(F.col("link").cast("binary")).alias("link"))

@@ -27,6 +27,7 @@ from crawlsift.plans import words as wp
 from crawlsift.plans.estimates import approx_distinct_words as _approx_distinct_words
 from crawlsift.plans.estimates import approx_match_count as _approx_match_count
 from crawlsift.plans.estimates import approx_top_words as _approx_top_words
+from crawlsift.plans.estimates import frequent_words as _frequent_words
 from crawlsift.session import ensure_checkpoint_dir
 from crawlsift.sinks import text as sink
 from crawlsift.sinks.folders import set_aside
@@ -332,6 +333,11 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFram
     return _approx_top_words(crawl(spark, folder), k)
 
 
+def frequent_words(spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """``(word, est_count)``: the tokens that make up at least ``support`` of the crawl, by a sketch."""
+    return _frequent_words(crawl(spark, folder), support, error)
+
+
 def approx_match_count(spark: SparkSession, folder: str, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """``(est_links)``: estimated number of distinct links matching ``keyword``."""
     return _approx_match_count(crawl(spark, folder), keyword)
@@ -426,3 +432,8 @@ def stored_run_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stale_run_check(spark: SparkSession, folder: str) -> DataFrame:
     """Where a finished run's stored report and a fresh search disagree."""
     return rp.stale_run_check(spark, *_runs(spark, folder))
+
+
+def search_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(run_id, previous_run_id, link, change)``: links new or gone since the keyword's previous finished run."""
+    return rp.search_run_changes(*_runs(spark, folder))
