@@ -9,10 +9,17 @@
    that shares most buckets overall: the text that the others were copied from
    deviates from each of them least. A second star around a random member of each
    bucket then tests only classes that the first left in different components.
-5. Every candidate is confirmed on the full shingle sets of both whole texts.
+5. Members of a large bucket can have a long passage in common and still link with
+   neither centre. Where a bucket's members are left in different components, those
+   that differ from its first centre by the same shingle share a smaller bucket, which
+   is linked in the same way. A shingle by which most of them differ tells nothing about
+   two of them and makes no bucket, so buckets at least halve each time.
+6. Every candidate is confirmed on the full shingle sets of both whole texts.
 
 At a similarity of 0.8 two classes miss each other in all 32 bands with a probability
-below 1e-7.
+below 1e-7. Of the shingles that only one of two texts has, the 128 with the smallest
+hashes are used: all of them in most texts. In longer ones, two members whose own
+shingles are a tenth alike have none of these in common with a probability near 1e-6.
 """
 
 from __future__ import annotations
@@ -29,6 +36,7 @@ from crawlsift.llm.shingles import _PLACE, mix, shingle_sets
 from crawlsift.session import stored
 
 _BINS, _ROWS = 128, 4
+_APART = 128
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -91,26 +99,28 @@ def shingle_fingerprints(text: Column, width: int, percent: int) -> Column:
     return fingerprints(text)
 
 
-def similar(a: Column, b: Column, width: int, percent: int) -> Column:
-    """Whether the full shingle sets of two texts reach the similarity."""
+def compared(a: Column, b: Column, width: int, percent: int) -> Column:
+    """Struct (alike, apart): whether two texts' full shingle sets reach the similarity, and keys of shingles that only one has."""
 
-    @F.arrow_udf("boolean")
-    def reaches(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
+    @F.arrow_udf("alike boolean, apart array<bigint>")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        alike, apart = [], []
         for x, y in zip(shingle_sets(left, width), shingle_sets(right, width)):
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
-        return pa.array(out, pa.bool_())
+            more, less = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+            common = len(x) - len(more)
+            alike.append(common > 0 and 100 * common >= percent * (len(y) + len(more)))
+            apart.append(np.r_[more[:_APART], mix(less[:_APART])].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(alike, pa.bool_()), pa.array(apart, pa.list_(pa.int64()))], ["alike", "apart"])
 
-    return reaches(a, b)
+    return compare(a, b)
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose texts are similar."""
+def _compared(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (u, v) with ``alike`` and ``apart`` of their texts."""
     left = texts.select(F.col("id").alias("u"), F.col("text").alias("a"))
     right = texts.select(F.col("id").alias("v"), F.col("text").alias("b"))
     pairs = candidates.join(left, "u").join(right, "v")
-    return stored(pairs.where(similar(F.col("a"), F.col("b"), width, percent)).select("u", "v"))
+    return stored(pairs.select("u", "v", compared(F.col("a"), F.col("b"), width, percent).alias("c")).select("u", "v", "c.*"))
 
 
 def _stars(shared: DataFrame) -> DataFrame:
@@ -124,6 +134,60 @@ def _stars(shared: DataFrame) -> DataFrame:
     return stored(shared.join(centres, "key").select("node", "hub", "spare").distinct())
 
 
+def _finer(tested: DataFrame, components: DataFrame) -> DataFrame:
+    """Smaller buckets (key, node, size) of the members u that differ from their centre v by the same shingle.
+
+    Only those with members of different components; buckets with the same members are one.
+    """
+    named = components.withColumnRenamed("node", "u")
+    apart = tested.join(named, "u", "left").select("u", "v", F.coalesce("component", "u").alias("c"), F.explode("apart").alias("s"))
+    around = tested.groupBy("v").agg(F.count("*").alias("members"))
+    shared = (
+        apart.groupBy("v", "s")
+        .agg(F.count("*").alias("size"), F.min("c").alias("low"), F.max("c").alias("high"), F.bit_xor(F.xxhash64("u")).alias("who"))
+        .where("low < high")
+        .join(around, "v")
+        .where("2 * size <= members + 1")
+        .select("v", "s", "size", F.xxhash64("who", "size").alias("key"))
+    )
+    return stored(apart.join(shared, ["v", "s"]).select("key", F.col("u").alias("node"), "size").distinct())
+
+
+def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (u, v) of different components."""
+    left = components.select(F.col("node").alias("u"), F.col("component").alias("cu"))
+    right = components.select(F.col("node").alias("v"), F.col("component").alias("cv"))
+    return pairs.join(left, "u", "left").join(right, "v", "left").where("coalesce(cu, u) <> coalesce(cv, v)").select("u", "v")
+
+
+def _linked(buckets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of all classes that links within the buckets (key, node, size) connect."""
+    links = texts.select(F.col("id").alias("u"), F.col("id").alias("v")).where("false")
+    found = links.toDF("node", "component")
+
+    def joined(tested: DataFrame) -> DataFrame:
+        """Components with the links of ``tested`` added; most later rounds have none that joins two."""
+        nonlocal links
+        new = _across(tested.where("alike").select("u", "v"), found)
+        if new.isEmpty():
+            return found
+        links = links.union(tested.where("alike").select("u", "v"))
+        return stored(connected_components(links))
+
+    # Buckets halve, so this many rounds reach those of two members.
+    for _ in range((buckets.agg(F.max("size")).first()[0] or 1).bit_length()):
+        stars = _stars(buckets)
+        first = stars.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
+        tested = _compared(first, texts, width, percent)
+        found = joined(tested)
+        second = stars.where("node <> spare").select(F.greatest("node", "spare").alias("u"), F.least("node", "spare").alias("v"))
+        found = joined(_compared(_across(second.distinct(), found), texts, width, percent))
+        buckets = _finer(tested, found)
+        if buckets.isEmpty():
+            break
+    return found
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -143,28 +207,12 @@ def near_duplicates(
 
     banded = classes.select("node", F.explode("bands").alias("key"))
     sizes = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    stars = _stars(stored(banded.join(sizes, "key")))
+    buckets = stored(banded.join(sizes, "key"))
 
-    involved = stars.select("node").distinct().withColumnRenamed("node", "id")
+    involved = buckets.select(F.col("node").alias("id")).distinct()
     # Ids involved grow with the corpus, so texts meet them by a shuffle at every size.
     texts = stored(rows.join(involved.hint("merge"), "id").dropDuplicates(["id"]))
-    first = stars.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
-    links = _confirmed(first, texts, width, percent)
-    found = stored(connected_components(links))
-
-    left = found.select(F.col("node").alias("u"), F.col("component").alias("cu"))
-    right = found.select(F.col("node").alias("v"), F.col("component").alias("cv"))
-    second = (
-        stars.where("node <> spare")
-        .select(F.greatest("node", "spare").alias("u"), F.least("node", "spare").alias("v"))
-        .distinct()
-        .join(left, "u", "left")
-        .join(right, "v", "left")
-        .where("coalesce(cu, u) <> coalesce(cv, v)")
-        .select("u", "v")
-    )
-    more = _confirmed(second, texts, width, percent)
-    joined = connected_components(links.union(more))
+    joined = _linked(buckets, texts, width, percent)
 
     named = classes.join(joined, "node", "left").select("n", "f1", "f2", F.coalesce("component", "node").alias("component"))
     same = ["n", "f1", "f2"]

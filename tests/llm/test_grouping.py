@@ -46,6 +46,18 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_near_duplicates_within_a_family_just_below_the_threshold(spark):
+    # All share a long passage and are 80% alike; every fifth one shares some more with the next and is 87% like it.
+    passage, rows = " ".join(f"p{k}" for k in range(180)), []
+    for i in range(400):
+        own = [f"o{i}x{k}" for k in range(20)]
+        if i % 5 == 1:
+            own[:8] = [f"o{i - 1}x{k}" for k in range(8)]
+        rows.append((i, f"{passage} {' '.join(own)}"))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=3, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - (i % 5 == 1) for i, _ in rows}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, None), (1, "a b c"), (1, "a b c")], SCHEMA).selectExpr("*", "1 AS n", "2 AS kept")
     got = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()]
