@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.session import stored
 
-_LINK = r"(?i)\bhref\s*=\s*[\"']?\s*([a-z][a-z0-9+.-]*://[^\"'\s>]+)"
+_LINK = r"(?i)\bhref\s*=\s*[\"']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^\"'\s>]+)"
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,9 @@ def _first_fitting(rules: tuple[Rule, ...], value, host: Column, path: Column) -
 def _host_links(pages: DataFrame) -> DataFrame:
     """(source, target), each pair of different hosts once; parent domains included."""
     linked = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("link"))
-    links = linked.select("source", url_host(F.col("link")).alias("target")).distinct()
+    # A link may leave out the scheme and begin with the two slashes.
+    whole = F.regexp_replace("link", "^//", "http://")
+    links = linked.select("source", url_host(whole).alias("target")).distinct()
     hosts = stored(links.union(pages.select("host", "host").distinct()))
     named = hosts.select("source").union(hosts.select("target")).distinct().toDF("host")
     labels = F.split("host", r"\.")

@@ -104,6 +104,16 @@ def test_rules_win_over_links_and_links_carry_distrust(spark):
     assert got[6]["trust"] > 0 and got[4]["distrust"] > 0 and got[7]["host"] == ""
 
 
+def test_links_without_a_scheme_carry_distrust(spark):
+    rows = [
+        (1, "http://bad.com/de/1", ""),
+        (2, "http://friend.net/", '<a href="//bad.com/x?u=http://other.net">'),
+        (3, "http://own.net/", '<a href="/bad.com/x"> <a href="a//bad.com">'),
+    ]
+    got = judge_pages(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "block", 3: "allow"}
+
+
 @pytest.mark.parametrize("job, label, least", [(document_quality, "quality", 0.97), (document_toxicity, "toxic", 0.9)])
 def test_classifiers_are_right_on_held_out_labels(spark, tables_root, job, label, least):
     folder = f"{tables_root}/sf0.1"
