@@ -9,25 +9,26 @@
    that shares most buckets overall: the text that the others were copied from
    deviates from each of them least. A second star around a random member of each
    bucket then tests only classes that the first left in different components.
-5. Members of a large bucket can have a long passage in common and still link with
-   neither centre. Where a bucket's members are left in different components, those
-   that differ from its first centre by the same shingle share a smaller bucket, which
-   is linked in the same way. A shingle by which most of them differ tells nothing about
-   two of them and makes no bucket, so buckets at least halve each time.
+5. Members can have a long passage in common with a centre, link with each other and not
+   with it. They then differ from it by the same shingles. So what every member has
+   more than its centre, and what it lacks, is hashed into bins as well; members that
+   agree on one such bin share a smaller bucket, which is linked as one more star.
 6. Every candidate is confirmed on the full shingle sets of both whole texts.
 
 At a similarity of 0.8 two classes miss each other in all 32 bands with a probability
-below 1e-7. Of the shingles that only one of two texts has, the 128 with the smallest
-hashes are used: all of them in most texts. In longer ones, two members whose own
-shingles are a tenth alike have none of these in common with a probability near 1e-6.
+below 1e-7. If neither of two such classes links with their centre, at least a third of
+what they differ by from it is common to both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,23 +37,32 @@ from crawlsift.llm.shingles import _PLACE, mix, shingle_sets
 from crawlsift.session import stored
 
 _BINS, _ROWS = 128, 4
-_APART = 128
+_APART = 32
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-@lru_cache(maxsize=1)
-def _donors() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _donors(bins: int) -> np.ndarray:
     """For each attempt and bin, the bin to borrow from."""
-    return np.random.default_rng(11).integers(0, _BINS, (4096, _BINS))
+    return np.random.default_rng(11).integers(0, bins, (4096, bins))
+
+
+def _minima(found: np.ndarray, bins: int) -> np.ndarray:
+    """The smallest of the sorted hashes in each of ``bins`` (a power of two) equal ranges."""
+    out = np.full(bins, _EMPTY, np.uint64)
+    number = (found >> np.uint64(65 - bins.bit_length())).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+    out[number[first]] = found[first]
+    return out
 
 
 def _densified(bins: np.ndarray) -> np.ndarray:
     """Fill empty bins of each row from the first filled bin in their random sequence."""
     filled = bins != _EMPTY
-    out, attempt = bins.copy(), 0
+    donors, out, attempt = _donors(bins.shape[1]), bins.copy(), 0
     rows, cols = np.nonzero(~filled)
     while len(rows):
-        donor = _donors()[attempt % 4096, cols]
+        donor = donors[attempt % 4096, cols]
         found = filled[rows, donor]
         out[rows[found], cols[found]] = mix(bins[rows[found], donor[found]] + np.uint64(1))
         rows, cols, attempt = rows[~found], cols[~found], attempt + 1
@@ -66,12 +76,8 @@ def _fingerprints(texts: pa.Array, width: int, fewest: int) -> pa.Array:
         sizes.append(len(found))
         prints.append((int(found.sum(dtype=np.uint64)), int(mix(found ^ _PLACE[5]).sum(dtype=np.uint64))))
         if len(found) >= fewest:
-            bins = np.full(_BINS, _EMPTY, np.uint64)
-            number = (found >> np.uint64(57)).astype(np.int64)
-            first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
-            bins[number[first]] = found[first]
             banded.append(k)
-            signatures.append(bins)
+            signatures.append(_minima(found, _BINS))
     keys = np.zeros((0, _BINS // _ROWS), np.uint64)
     if signatures:
         grouped = _densified(np.array(signatures)).reshape(len(signatures), -1, _ROWS)
@@ -99,18 +105,35 @@ def shingle_fingerprints(text: Column, width: int, percent: int) -> Column:
     return fingerprints(text)
 
 
+def _sets_of(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The shingle set of every text; a text that comes again right after itself is hashed once."""
+    runs = pc.run_end_encode(texts)
+    for found, times in zip(shingle_sets(runs.values, width), np.diff(runs.run_ends.to_numpy(), prepend=0)):
+        yield from repeat(found, int(times))
+
+
 def compared(a: Column, b: Column, width: int, percent: int) -> Column:
-    """Struct (alike, apart): whether two texts' full shingle sets reach the similarity, and keys of shingles that only one has."""
+    """Struct (alike, apart) of two texts: whether their full shingle sets reach the similarity, and how they differ.
+
+    ``apart`` holds a value for each of 32 bins of the shingles that only ``a`` has, and as many for ``b``.
+    """
 
     @F.arrow_udf("alike boolean, apart array<bigint>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        alike, apart = [], []
-        for x, y in zip(shingle_sets(left, width), shingle_sets(right, width)):
+        alike, lengths, apart = [], [], []
+        for x, y in zip(_sets_of(left, width), _sets_of(right, width)):
             more, less = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
             common = len(x) - len(more)
             alike.append(common > 0 and 100 * common >= percent * (len(y) + len(more)))
-            apart.append(np.r_[more[:_APART], mix(less[:_APART])].view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(alike, pa.bool_()), pa.array(apart, pa.list_(pa.int64()))], ["alike", "apart"])
+            sides = [_minima(side, _APART) for side in (more, less) if len(side)]
+            apart += sides
+            lengths.append(_APART * len(sides))
+        keys = np.zeros(0, np.uint64)
+        if apart:
+            keys = mix(_densified(np.array(apart)) + np.arange(_APART, dtype=np.uint64)).ravel()
+        offsets = pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32))
+        differing = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))
+        return pa.StructArray.from_arrays([pa.array(alike, pa.bool_()), differing], ["alike", "apart"])
 
     return compare(a, b)
 
@@ -124,7 +147,7 @@ def _compared(candidates: DataFrame, texts: DataFrame, width: int, percent: int)
 
 
 def _stars(shared: DataFrame) -> DataFrame:
-    """(node, hub, spare): every member of a bucket with the bucket's two centres."""
+    """(node, hub, spare): every member of a bucket (key, node, size) with the bucket's two centres."""
     sharing = shared.groupBy("node").agg(F.sum("size").alias("sharing"))
     ranked = shared.join(sharing, "node")
     centres = ranked.groupBy("key").agg(
@@ -134,23 +157,9 @@ def _stars(shared: DataFrame) -> DataFrame:
     return stored(shared.join(centres, "key").select("node", "hub", "spare").distinct())
 
 
-def _finer(tested: DataFrame, components: DataFrame) -> DataFrame:
-    """Smaller buckets (key, node, size) of the members u that differ from their centre v by the same shingle.
-
-    Only those with members of different components; buckets with the same members are one.
-    """
-    named = components.withColumnRenamed("node", "u")
-    apart = tested.join(named, "u", "left").select("u", "v", F.coalesce("component", "u").alias("c"), F.explode("apart").alias("s"))
-    around = tested.groupBy("v").agg(F.count("*").alias("members"))
-    shared = (
-        apart.groupBy("v", "s")
-        .agg(F.count("*").alias("size"), F.min("c").alias("low"), F.max("c").alias("high"), F.bit_xor(F.xxhash64("u")).alias("who"))
-        .where("low < high")
-        .join(around, "v")
-        .where("2 * size <= members + 1")
-        .select("v", "s", "size", F.xxhash64("who", "size").alias("key"))
-    )
-    return stored(apart.join(shared, ["v", "s"]).select("key", F.col("u").alias("node"), "size").distinct())
+def _around(stars: DataFrame, centre: str) -> DataFrame:
+    """The pairs (u, v) of the members with one of their centres."""
+    return stars.where(F.col("node") != F.col(centre)).select(F.col("node").alias("u"), F.col(centre).alias("v")).distinct()
 
 
 def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -160,32 +169,31 @@ def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.join(left, "u", "left").join(right, "v", "left").where("coalesce(cu, u) <> coalesce(cv, v)").select("u", "v")
 
 
+def _finer(tested: DataFrame, components: DataFrame) -> DataFrame:
+    """Smaller buckets (key, node, size): members u of different components that differ from centre v in the same way."""
+    named = components.select(F.col("node").alias("u"), "component")
+    members = tested.join(named, "u", "left").select("u", "v", F.coalesce("component", "u").alias("c"), "apart")
+    split = members.groupBy("v").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("v")
+    keyed = members.join(split, "v", "left_semi").select("u", "c", F.explode("apart").alias("s"), "v")
+    keyed = stored(keyed.select(F.xxhash64("v", "s").alias("key"), F.col("u").alias("node"), "c"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("c").alias("low"), F.max("c").alias("high"))
+    return stored(keyed.join(sizes.where("low < high").select("key", "size"), "key").select("key", "node", "size"))
+
+
 def _linked(buckets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of all classes that links within the buckets (key, node, size) connect."""
-    links = texts.select(F.col("id").alias("u"), F.col("id").alias("v")).where("false")
-    found = links.toDF("node", "component")
-
-    def joined(tested: DataFrame) -> DataFrame:
-        """Components with the links of ``tested`` added; most later rounds have none that joins two."""
-        nonlocal links
-        new = _across(tested.where("alike").select("u", "v"), found)
-        if new.isEmpty():
-            return found
-        links = links.union(tested.where("alike").select("u", "v"))
-        return stored(connected_components(links))
-
-    # Buckets halve, so this many rounds reach those of two members.
-    for _ in range((buckets.agg(F.max("size")).first()[0] or 1).bit_length()):
-        stars = _stars(buckets)
-        first = stars.where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
-        tested = _compared(first, texts, width, percent)
-        found = joined(tested)
-        second = stars.where("node <> spare").select(F.greatest("node", "spare").alias("u"), F.least("node", "spare").alias("v"))
-        found = joined(_compared(_across(second.distinct(), found), texts, width, percent))
-        buckets = _finer(tested, found)
-        if buckets.isEmpty():
-            break
-    return found
+    stars = _stars(buckets)
+    tested = _compared(_around(stars, "hub"), texts, width, percent)
+    links = tested.where("alike").select("u", "v")
+    found = stored(connected_components(links))
+
+    again = _compared(_across(_around(stars, "spare"), found), texts, width, percent)
+    links = links.union(again.where("alike").select("u", "v"))
+    found = stored(connected_components(links))
+
+    smaller = _around(_stars(_finer(tested, found)), "hub")
+    last = _compared(_across(smaller, found), texts, width, percent)
+    return connected_components(links.union(last.where("alike").select("u", "v")))
 
 
 def near_duplicates(

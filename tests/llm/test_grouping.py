@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 from crawlsift.llm.components import connected_components
 from crawlsift.llm.exact_duplicates import exact_duplicates
@@ -58,6 +60,21 @@ def test_near_duplicates_within_a_family_just_below_the_threshold(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - (i % 5 == 1) for i, _ in rows}
 
 
+def test_near_duplicates_lose_no_link_of_all_pairs(spark, tables_root):
+    docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet")
+    sets = {r["doc_id"]: _sets(r["text"], 3) for r in docs.collect()}
+    holders = {}
+    for i, found in sets.items():
+        for shingle in found:
+            holders.setdefault(shingle, []).append(i)
+    common = Counter(pair for ids in holders.values() for pair in combinations(sorted(ids), 2))
+    links = [(a, b) for (a, b), n in common.items() if 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, width=3, percent=85).collect()}
+    lost = [(a, b) for a, b in links if got[a] != got[b]]
+    assert len(links) > 100 and len(lost) <= 0.01 * len(links)
+    assert len(set(got.values())) >= len(sets) - len(links)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, None), (1, "a b c"), (1, "a b c")], SCHEMA).selectExpr("*", "1 AS n", "2 AS kept")
     got = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()]
