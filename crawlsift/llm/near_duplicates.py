@@ -12,7 +12,8 @@
 5. Members can have a long passage in common with a centre, link with each other and not
    with it. They then differ from it by the same shingles. So what every member has
    more than its centre, and what it lacks, is hashed into bins as well; members that
-   agree on one such bin share a smaller bucket, which is linked as one more star.
+   agree on such a bin share a smaller bucket, which is linked as one more star. A member is
+   compared with those of its centres that it shares several of these buckets with.
 6. Every candidate is confirmed on the full shingle sets of both whole texts.
 
 At a similarity of 0.8 two classes miss each other in all 32 bands with a probability
@@ -37,7 +38,7 @@ from crawlsift.llm.shingles import _PLACE, mix, shingle_sets
 from crawlsift.session import stored
 
 _BINS, _ROWS = 128, 4
-_APART = 32
+_APART, _AGREE = 32, 3
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -147,14 +148,14 @@ def _compared(candidates: DataFrame, texts: DataFrame, width: int, percent: int)
 
 
 def _stars(shared: DataFrame) -> DataFrame:
-    """(node, hub, spare): every member of a bucket (key, node, size) with the bucket's two centres."""
+    """(node, hub, spare, times): every member of buckets (key, node, size) with two centres, and how many buckets have these."""
     sharing = shared.groupBy("node").agg(F.sum("size").alias("sharing"))
     ranked = shared.join(sharing, "node")
     centres = ranked.groupBy("key").agg(
         F.max_by("node", F.struct("sharing", -F.col("node"))).alias("hub"),
         F.min_by("node", F.xxhash64("key", "node")).alias("spare"),
     )
-    return stored(shared.join(centres, "key").select("node", "hub", "spare").distinct())
+    return stored(shared.join(centres, "key").groupBy("node", "hub", "spare").agg(F.count("*").alias("times")))
 
 
 def _around(stars: DataFrame, centre: str) -> DataFrame:
@@ -191,7 +192,9 @@ def _linked(buckets: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     links = links.union(again.where("alike").select("u", "v"))
     found = stored(connected_components(links))
 
-    smaller = _around(_stars(_finer(tested, found)), "hub")
+    # Two texts that link have about ten of these bins in common, unrelated ones seldom several.
+    smaller = _stars(_finer(tested, found)).groupBy("node", "hub").agg(F.sum("times").alias("times"))
+    smaller = _around(smaller.where(F.col("times") >= _AGREE), "hub")
     last = _compared(_across(smaller, found), texts, width, percent)
     return connected_components(links.union(last.where("alike").select("u", "v")))
 

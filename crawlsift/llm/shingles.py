@@ -16,7 +16,8 @@ _CHUNK = 1 << 19  # bytes worked on at once; a longer text makes a chunk of its
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_BYTE = np.random.default_rng(20_240).integers(1, 1 << 63, 256, dtype=np.uint64)
+EXACT = np.random.default_rng(20_240).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE = EXACT.copy()
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _PLACE = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -71,13 +72,21 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of the chunk, and each text's first word as an index into them."""
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each span of ``values`` (64-bit numbers); spans of equal values have equal hashes."""
+    power, inverse = _powers(1 << max(19, len(values).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of the chunk, and each text's first word as an index into them.
+
+    ``letters`` holds a number for each byte; bytes that count as equal have the same one.
+    """
     starts, ends = word_bounds(data, offsets)
-    power, inverse = _powers(1 << max(19, len(data).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(letters[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
