@@ -16,12 +16,16 @@ from __future__ import annotations
 import argparse
 import sys
 import time
+from typing import TextIO
+
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlsift.plans import jobs
 from crawlsift.session import local_session
 
 
-def main(argv: list[str] | None = None) -> int:
+def run(argv: list[str] | None = None, *, spark: SparkSession | None = None, out: TextIO | None = None) -> DataFrame:
+    """Run the job that the arguments name, print its report and return its result."""
     parser = argparse.ArgumentParser(prog="crawlsift")
     sub = parser.add_subparsers(dest="command", required=True)
     s = sub.add_parser("search", help="rank links of files whose lines contain a keyword")
@@ -37,21 +41,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--cores", type=int, default=0, help="run locally on this many cores")
     args = parser.parse_args(argv)
 
-    if args.cores:
+    out = out or sys.stdout
+    if spark is None and args.cores:
         spark = local_session(args.cores)
-    else:
-        from pyspark.sql import SparkSession
-
+    elif spark is None:
         spark = SparkSession.builder.appName("crawlsift").config("spark.ui.enabled", "false").getOrCreate()
     reader = {"delimiter": args.delimiter, "max_line_bytes": args.max_line_bytes}
     if args.command == "search":
         began = time.monotonic()
         ranked = jobs.keyword_search_job(spark, args.input, args.output, args.keyword, **reader)
         took = time.monotonic() - began
-        jobs.print_report(ranked, sys.stdout)
-        print(f"Search time: {1000 * took:.0f} ms")
-    else:
-        jobs.word_count_job(spark, args.input, args.output, **reader)
+        jobs.print_report(ranked, out)
+        print(f"Search time: {1000 * took:.0f} ms", file=out)
+        return ranked
+    return jobs.word_count_job(spark, args.input, args.output, **reader)
+
+
+def main(argv: list[str] | None = None) -> int:
+    run(argv)
     return 0
 
 

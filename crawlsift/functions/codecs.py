@@ -78,3 +78,17 @@ def raw_line_sizes(content: pd.Series) -> pd.Series:
     U+FFFD replacements) no longer has the raw byte length.
     """
     return content.map(_raw_line_sizes)
+
+
+def _raw_record_sizes(data, delimiter):
+    """Byte size of each record of raw text, the delimiter that ends it included."""
+    if data is None:
+        return None
+    *ended, last = bytes(data).split(bytes(delimiter))
+    return [len(x) + len(delimiter) for x in ended] + ([len(last)] if last else [])
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def raw_record_sizes(content: pd.Series, delimiter: pd.Series) -> pd.Series:
+    """Per record, its size in the raw bytes plus its delimiter; for text holding invalid UTF-8."""
+    return pd.Series([_raw_record_sizes(c, d) for c, d in zip(content, delimiter)], dtype=object)

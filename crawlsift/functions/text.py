@@ -93,10 +93,10 @@ def split_records(text: str | Column, delimiter: str) -> Column:
     """
     if delimiter is None or delimiter == "":
         raise ValueError("the record delimiter must be a non-empty string")
-    return _without_empty_last(F.split(col_of(text), _java_quote(delimiter)))
+    return _without_empty_last(F.split(col_of(text), java_quote(delimiter)))
 
 
-def _java_quote(literal: str) -> str:
+def java_quote(literal: str) -> str:
     """A Java regex that matches ``literal`` exactly."""
     return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 

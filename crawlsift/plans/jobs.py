@@ -22,6 +22,7 @@ from crawlsift.functions import text as tx
 from crawlsift.operators import search as so
 from crawlsift.operators import words as wo
 from crawlsift.sinks import text as sink
+from crawlsift.sources import lines as ln
 from crawlsift.sources import stored as st
 from crawlsift.session import ensure_checkpoint_dir
 from crawlsift.sources import textfiles as tf
@@ -48,8 +49,10 @@ def keyword_search_job(
     together (partial aggregates per task, then one shuffle by path); that
     per-file table is checkpointed so the scan runs once. The matching files'
     hits are stored, read back from every part file, given the path bonus and
-    joined to their links. With a record delimiter or a line-size limit the
-    link still comes from the file's first physical line, read by its own scan.
+    joined to their links. With a record delimiter the link still comes from the
+    file's first physical line, read by its own scan. With ``max_line_bytes`` files
+    are read whole, as a record's size includes its own terminator: only records
+    smaller than that can match.
     With ``report`` the ``link / score`` lines and the match count are printed
     to it.
     """
@@ -69,6 +72,14 @@ def keyword_search_job(
         ).checkpoint(eager=True)
         hits = per_file.where(F.col("hits") > 0).select("path", "hits")
         links = per_file.select("path", "link")
+    elif scan.get("max_line_bytes") is not None:
+        ensure_checkpoint_dir(spark)
+        files = tf.whole_files(spark, input_dir, recursive=recursive)
+        limit, delimiter = scan["max_line_bytes"], scan.get("delimiter")
+        kept = ln.kept_lines_array(limit) if delimiter is None else ln.kept_records_array(delimiter, limit)
+        per_file = files.select("path", tx.matching_count(kept, keyword).alias("hits"), tx.first_line("text").alias("link"))
+        per_file = per_file.where(F.col("hits") > 0).checkpoint(eager=True)
+        hits, links = per_file.select("path", "hits"), per_file.select("path", "link")
     else:
         hits = keyword_hits_files(spark, input_dir, keyword, **scan)
         links = tf.scan_links(spark, input_dir, recursive=recursive)

@@ -99,15 +99,28 @@ def _located(crawl: DataFrame) -> DataFrame:
 def _surplus_deliveries(located: DataFrame) -> DataFrame:
     """``(_file, _row)`` of every delivery with content that isn't the file at its path.
 
-    Of ``content`` only nulls are looked for, which Parquet's statistics rule out
-    for most row groups without reading them.
+    Deliveries of one fetch are copies, so any of them will do, and narrow columns tell the
+    others. ``content`` is only looked at for nulls, and only if a path has several fetches.
     """
     place = ["_file", "_row"]
     delivery = F.struct(*FETCH_ORDER, *place)
-    empty = located.where(F.col("content").isNull()).select(*place)
-    found = located.where(~tx.is_hidden("path")).select("path", *FETCH_ORDER, *place).join(empty, place, "left_anti")
-    latest = found.groupBy("path").agg(F.max(delivery).alias("latest"), F.count("*").alias("n")).where("n > 1")
-    return found.join(latest, "path").where(delivery != F.col("latest")).select(*place)
+    found = located.where(~tx.is_hidden("path")).select("path", *FETCH_ORDER, *place)
+    latest = found.groupBy("path").agg(
+        F.max(delivery).alias("latest"),
+        F.count("*").alias("n"),
+        (F.min("fetch_id") != F.max("fetch_id")).alias("refetched"),
+    )
+    # Stored without encodings, so that Spark sees from the files' size what a broadcast would take.
+    plain = {"compression": "none", "parquet.enable.dictionary": "false"}
+    several = stored(found.join(latest.where("n > 1"), "path"), **plain)
+    copies = several.where(~F.col("refetched") & (delivery != F.col("latest"))).select(*place)
+    again = several.where("refetched").drop("latest", "n", "refetched")
+    if again.isEmpty():
+        return copies
+    filled = again.join(located.where(F.col("content").isNull()).select(*place), place, "left_anti")
+    newest = filled.groupBy("path").agg(F.max(delivery).alias("latest"))
+    older = filled.join(newest, "path").where(delivery != F.col("latest")).select(*place)
+    return stored(copies.unionByName(older), **plain)
 
 
 def file_rows(crawl: DataFrame, cols: list[str], *, unique_paths: bool = False) -> DataFrame:
@@ -118,10 +131,8 @@ def file_rows(crawl: DataFrame, cols: list[str], *, unique_paths: bool = False)
     if unique_paths:
         return readable_rows(crawl).select(*cols, "content")
     located = _located(crawl)
-    # Stored without encodings, so that Spark sees from the files' size what a broadcast would take.
-    surplus = stored(_surplus_deliveries(located), compression="none", **{"parquet.enable.dictionary": "false"})
     rows = readable_rows(located).select(*cols, "content", "_file", "_row")
-    return rows.join(surplus, ["_file", "_row"], "left_anti").select(*cols, "content")
+    return rows.join(_surplus_deliveries(located), ["_file", "_row"], "left_anti").select(*cols, "content")
 
 
 def crawl_files(
@@ -136,6 +147,11 @@ def crawl_files(
     for c in keep or []:
         if c not in cols:
             cols.append(c)
-    rows = with_decoded_bytes(file_rows(crawl, cols, unique_paths=unique_paths), cols)
+    return decoded_files(file_rows(crawl, cols, unique_paths=unique_paths), cols, keep_bytes=keep_bytes)
+
+
+def decoded_files(rows: DataFrame, cols: list[str], *, keep_bytes: bool = False) -> DataFrame:
+    """``cols`` and decoded ``text`` of the rows whose ``content`` is readable, with ``raw`` if ``keep_bytes``."""
+    rows = with_decoded_bytes(rows, cols)
     extra = ["raw"] if keep_bytes else []
     return rows.where(F.col("raw").isNotNull()).select(*cols, tx.utf8_text("raw").alias("text"), *extra)

@@ -47,6 +47,26 @@ def kept_lines_array(limit: int):
     return F.transform(kept, lambda p: F.regexp_replace(p["l"], tx.TAIL, ""))
 
 
+def kept_records_array(delimiter: str, limit: int):
+    """Column: the records of ``text`` whose size with the delimiter that ends them, if any, is below ``limit``.
+
+    Needs ``text`` and ``raw``, like ``kept_lines_array``.
+    """
+    if limit is None or limit <= 0:
+        raise ValueError("the record size limit must be a positive number of bytes")
+    records = tx.split_records("text", delimiter)
+    end = len(delimiter.encode("utf-8"))
+    # Every record but the text's last part was ended by a delimiter.
+    ended = F.size(F.split("text", tx.java_quote(delimiter))) - 1
+    sized = F.transform(records, lambda x, i: F.octet_length(x) + F.when(i < ended, end).otherwise(0))
+    valid = tx.is_valid_utf8_bytes("raw")
+    sizes = F.when(valid, sized.cast("array<bigint>")).otherwise(
+        codecs.raw_record_sizes(F.when(~valid, F.col("raw")), F.lit(delimiter.encode("utf-8")))
+    )
+    kept = F.filter(F.arrays_zip(records.alias("l"), sizes.alias("n")), lambda p: p["n"] < F.lit(limit))
+    return F.transform(kept, lambda p: p["l"])
+
+
 def lines_under_limit(files: DataFrame, limit: int, keep: list[str] | None = None) -> DataFrame:
     """``(path, *keep, line)`` for each line kept under the size limit."""
     keep = keep or []

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.functions import text as tx
+from crawlsift.sources.crawl import decoded_files, readable_rows
 
 
 def decoded_path(file: str = "file") -> Column:
@@ -76,6 +77,17 @@ def scan_lines(spark: SparkSession, paths: str | list[str], **options) -> DataFr
     return file_lines(spark, paths, **options).select(decoded_path(), "line")
 
 
+def whole_files(spark: SparkSession, paths: str | list[str], *, recursive: bool = True) -> DataFrame:
+    """``(path, text, raw)``: every file as one row, gunzipped and without a byte-order mark.
+
+    For work that needs the bytes as they are, such as a record's own line end. A file must fit
+    in 2 GB, the most that Spark holds in one value.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    files = reader.load(paths).select(F.col("_metadata.file_path").alias("file"), "content")
+    return decoded_files(readable_rows(files.select(decoded_path(), "content")), ["path"], keep_bytes=True)
+
+
 def first_line_of(lines: DataFrame) -> F.Column:
     """Aggregate: the first line of a file from ``raw_lines`` rows (undecoded)."""
     return F.min_by("line", F.struct("start", "rid"))

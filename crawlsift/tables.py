@@ -21,6 +21,7 @@ from crawlsift.operators import search as so
 from crawlsift.operators import words as wo
 from crawlsift.plans import batch as bp
 from crawlsift.plans import catalog as cat
+from crawlsift.plans import index as ix
 from crawlsift.plans import runs as rp
 from crawlsift.plans import search as sp
 from crawlsift.plans import words as wp
@@ -437,3 +438,20 @@ def stale_run_check(spark: SparkSession, folder: str) -> DataFrame:
 def search_run_changes(spark: SparkSession, folder: str) -> DataFrame:
     """``(run_id, previous_run_id, link, change)``: links new or gone since the keyword's previous finished run."""
     return rp.search_run_changes(*_runs(spark, folder))
+
+
+# Stored index ------------------------------------------------------------
+
+
+def search_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """``(word, path, lines)``: the crawl's word index, brought up to date at ``root`` and read back."""
+    root = root or scratch_folder(spark, "search-index")
+    ix.update_index(crawl(spark, folder), root)
+    return ix.read_index(spark, root)
+
+
+def relevance_search(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """``(keyword, link, score)``: the most relevant links for every submitted keyword, from the word index."""
+    root = root or scratch_folder(spark, "search-index")
+    ix.update_index(crawl(spark, folder), root)
+    return ix.relevance_search(spark, root, table(spark, folder, "search_terms"))
