@@ -10,6 +10,9 @@ probability of 1e-10.
 A shared band needs a window that contains a template's own minimum. Texts and windows
 with none of those few shingles can't share one, and are passed over before any hash is
 taken.
+
+Notices of sibling licences differ in a word or a number, so a text that holds one nearly holds
+the others. Of several notices at one place, only the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsift.session import stored
+
 _WIDTH, _BANDS = 3, 64
 
 #: Customary wordings of licence notices and grants, by the licence they name.
@@ -28,25 +33,37 @@ NOTICES = {
         "associated documentation files (the Software), to deal in the Software without restriction",
     ],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "either version 3 of the License, or (at your option) any later version",
-    ],
-    "GPL": [
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation",
-    ],
+    "GPL-3.0": ["either version 3 of the License, or (at your option) any later version"],
+    "GPL-2.0": ["either version 2 of the License, or (at your option) any later version"],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "All rights reserved": ["All rights reserved."],
 }
+for _code, _name in {"GPL": "GNU", "LGPL": "GNU Lesser", "AGPL": "GNU Affero"}.items():
+    NOTICES.setdefault(_code, []).append(
+        f"you can redistribute it and/or modify it under the terms of the {_name} General Public License "
+        "as published by the Free Software Foundation"
+    )
+    for _version in {"GPL": ["2", "3"], "LGPL": ["2.1", "3"], "AGPL": ["3"]}[_code]:
+        _notice = f"This work is licensed under the {_name} General Public License, version {_version}."
+        NOTICES.setdefault(f"{_code}-{_version if '.' in _version else _version + '.0'}", []).append(_notice)
+for _code, _name in {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _scope in {"4.0": "International", "3.0": "Unported"}.items():
+        NOTICES[f"CC-{_code}-{_version}"] = [
+            f"Licensed under CC {_code} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License.",
+        ]
 
 
 def _words(text: Column) -> Column:
@@ -91,6 +108,9 @@ def licence_notices(
     window, at least the one asked for) and ``word_at`` (that window's first word, from 0).
     Other columns of ``docs`` are ignored.
 
+    Where several notices match at one place, only the one with the highest containment has a
+    row, so that a licence isn't taken for a sibling with nearly the same wording.
+
     Case, punctuation and line ends don't count. Null, empty and unmarked texts have no
     rows. Rows that repeat an id are one document. Notices come as a short list; they
     travel with the plan.
@@ -124,14 +144,27 @@ def licence_notices(
     )
     shared = F.exists(F.zip_with("minima", "own_minima", lambda a, b: a == b), lambda same: same)
     held = F.size(F.array_intersect("window", "of")) / F.size(F.array_distinct("of"))
-    found = (
+    found = stored(
         windows.join(F.broadcast(templates), "length")  # as short as the list of notices
         .where(shared)
         .withColumn("held", held)
         .where(F.col("held") >= containment)
+        .select("id", "licence", "notice", "length", "at", "held", "window", "of")
     )
+    # A notice stays if it fits best at most of the places where it matches.
+    match = ["id", "licence", "notice", "at", "held"]
+    places = F.filter(F.transform("window", lambda s, i: F.when(F.array_contains("of", s), F.col("at") + i)), lambda i: i.isNotNull())
+    # A window is longer than the notice and may hold part of another one: only the stretch with most matches counts.
+    within = lambda start: F.filter("places", lambda i: (i >= start) & (i < start + F.col("length")))
+    densest = F.array_max(F.transform("places", lambda i: F.struct(F.size(within(i)), -i)))
+    placed = found.withColumn("places", places).withColumn("start", -densest["col2"]).withColumn("places", within(F.col("start")))
+    covered = placed.select(*match, F.size("places").alias("places"), F.explode("places").alias("place"))
+    fit = F.struct("held", "places", "licence", "notice")
+    best = covered.groupBy("id", "place").agg(F.max(fit).alias("best"))
+    judged = covered.join(best, ["id", "place"]).withColumn("wins", (F.col("best.notice") == F.col("notice")).cast("int"))
+    kept = judged.groupBy(*match).agg(F.avg("wins").alias("wins")).where("wins > 0.5")
     return (
-        found.groupBy("id", "licence", "notice")
+        kept.groupBy("id", "licence", "notice")
         .agg(F.max(F.struct("held", (-F.col("at")).alias("before"))).alias("best"))
         .select(F.col("id").alias(id_col), "licence", "notice", F.col("best.held").alias("containment"), (-F.col("best.before")).alias("word_at"))
     )

@@ -3,7 +3,8 @@
 Trust spreads along links: what trusted pages link to is worth trusting (personalised
 PageRank from the pages that rules allow). Distrust spreads against them: who links to
 blocked pages is suspect. A host also counts as linked with its parent domain, both ways, so
-that the hosts of one domain share their reputation. Only the table of linked hosts is
+that the hosts of one owner share their reputation; a suffix under which anyone can register
+a domain, such as ``com`` or ``co.uk``, has none. Only the table of linked hosts is
 iterated over; pages are read once for their links.
 """
 
@@ -18,6 +19,9 @@ from crawlsift.session import stored
 
 _LINK = r"(?i)\bhref\s*=\s*[\"']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^\"'\s>]+)"
 
+#: Second-level labels under which two-letter country domains register names, as in ``co.uk``.
+_SHARED = ["ac", "co", "com", "edu", "gob", "gov", "go", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch"]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -68,23 +72,26 @@ def _host_links(pages: DataFrame) -> DataFrame:
     hosts = stored(links.union(pages.select("host", "host").distinct()))
     named = hosts.select("source").union(hosts.select("target")).distinct().toDF("host")
     labels = F.split("host", r"\.")
+    last, second = F.element_at(labels, -1), F.get(labels, F.size(labels) - 2)
+    # Labels of the registered domain; a numeric address belongs to nobody's domain.
+    own = F.when((F.length(last) == 2) & second.isin(_SHARED), 3).when(last.rlike("^[0-9]+(:|$)|]"), F.size(labels)).otherwise(2)
     up = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(labels) - 2)),
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(labels) - own)),
         lambda k: F.struct(
             F.array_join(F.slice(labels, k, F.size(labels)), ".").alias("source"),
             F.array_join(F.slice(labels, k + 1, F.size(labels)), ".").alias("target"),
         ),
     )
-    parents = named.where(F.size(labels) > 2).select(F.inline(up))
+    parents = named.where(F.size(labels) > own).select(F.inline(up))
     both = hosts.union(parents).union(parents.select("target", "source"))
     return both.where("source <> target and source <> '' and target <> ''").distinct()
 
 
-def host_reputation(pages: DataFrame, damping: float = 0.7, steps: int = 15) -> DataFrame:
-    """(host, trust, distrust) of every host that trust or distrust reaches.
+def host_reputation(pages: DataFrame, damping: float = 0.7, settled: float = 0.01) -> DataFrame:
+    """(host, trust, distrust) of every host that trust or distrust reaches, however far away.
 
-    ``pages`` has ``host``, ``html`` and ``verdict`` (by rule; null where none fits). After the
-    last step, what is still to spread is under ``damping`` to the power of ``steps``.
+    ``pages`` has ``host``, ``html`` and ``verdict`` (by rule; null where none fits). Ranks spread
+    until no host is new and none changes by more than a share of ``settled`` in three steps.
     """
     links = _host_links(pages)
     kinds = links.select(F.lit("allow").alias("kind"), "source", "target").union(
@@ -95,13 +102,16 @@ def host_reputation(pages: DataFrame, damping: float = 0.7, steps: int = 15) ->
     counts = pages.where("verdict is not null and host <> ''").groupBy(F.col("verdict").alias("kind"), "host").count()
     totals = counts.groupBy("kind").agg(F.sum("count").alias("total"))
     seeds = stored(counts.join(totals, "kind").select("kind", "host", ((1 - damping) * F.col("count") / F.col("total")).alias("rank")))
-    ranks = seeds
-    for step in range(1, steps + 1):
-        spread = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-        spread = spread.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = spread.union(seeds).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % 3 == 0 or step == steps:
-            ranks = stored(ranks)
+    ranks, moving = seeds, True
+    while moving:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(3):
+            spread = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
+            spread = spread.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = spread.union(seeds).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stored(ranks)
+        change = F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0)))
+        moving = not ranks.join(before, ["kind", "host"], "left").where(change > settled * F.col("rank")).isEmpty()
     return ranks.groupBy("host").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(n) for k, n in (("allow", "trust"), ("block", "distrust"))]
     )

@@ -60,6 +60,67 @@ def test_licences_are_found_wherever_they_stand(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in got) == [*((k, "GPL-3.0") for k in range(25)), (103, "All rights reserved")]
 
 
+def test_sibling_licences_are_told_apart(spark):
+    cc, gnu = "This work is licensed under a Creative Commons {} License", "under the terms of the {} General Public License"
+    texts = {
+        cc.format("Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+        cc.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        cc.format("Attribution 3.0 Unported"): "CC-BY-3.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        f"you can redistribute it and/or modify it {gnu.format('GNU Lesser')} as published by the Free Software Foundation": "LGPL",
+        f"you can redistribute it and/or modify it {gnu.format('GNU')} as published by the Free Software Foundation": "GPL",
+    }
+    rows = [(k, f"{_prose(k, 30)} {t} {_prose(-k - 1, 9)}") for k, t in enumerate(texts)] + [(50, " ".join(f"{t} {_prose(1, 5)}" for t in texts))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = licence_notices(docs).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in got if r["doc_id"] < 50) == list(enumerate(texts.values()))
+    assert sorted(r["licence"] for r in got if r["doc_id"] == 50) == sorted(texts.values())
+    assert licence_notices(docs.where("false")).count() == 0
+
+
+def _fewest_edits(passage, text):
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_passages_of_any_length_equal_plain_edit_distances(spark):
+    rng = random.Random(3)
+    items = [(n, "".join(rng.choice("abcdefgh ijk") for _ in range(n)).strip() + "z") for n in (3, 8, 10, 15, 20, 23, 30, 31, 57, 120, 200)]
+    rows = [(0, None), (1, "")]
+    for _, item in items:
+        for edits in {0, len(item) // 10, len(item) // 10 + 1}:
+            damaged = list(item)
+            for _ in range(edits):
+                at = rng.randrange(len(damaged))
+                damaged[at] = rng.choice(["#", "", damaged[at] + "~"])
+            rows.append((len(rows), "noise " * rng.randrange(9) + "".join(damaged).replace(" ", " \n ") + " end"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "1 AS item_id")
+    found = docs.select("doc_id", F.inline(passages_in(F.col("text"), spark.createDataFrame(items, "item_id bigint, text string")))).collect()
+    expect = set()
+    for i, text in rows:
+        for n, item in items:
+            folded, passage = " ".join((text or "").split()), " ".join(item.split())
+            edits = _fewest_edits(passage, folded)
+            if edits <= len(passage) // 10:
+                expect.add((i, n, edits))
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == expect and len(expect) > 20
+
+
+def test_white_space_and_repeated_runs_take_bounded_memory(spark):
+    # Made-up code passages that are mostly indentation.
+    items = [(k, f"    if x:\n        return {k}\n" * 4 + "-" * 60) for k in range(100)]
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + items[7][1]), (2, "-" * 3_000)], "doc_id int, text string")
+    found = docs.select("doc_id", F.inline(passages_in(F.col("text"), spark.createDataFrame(items, "item_id bigint, text string")))).collect()
+    assert (1, 7, 0) in {(r["doc_id"], r["item_id"], r["edits"]) for r in found} and {r["doc_id"] for r in found} == {1}
+
+
 def test_passages_are_found_within_the_edit_budget(spark):
     items = [(k, _prose(100 + k, 25)) for k in range(5)] + [(8, None), (9, "short")]
     broken = list(items[1][1])
@@ -127,3 +188,22 @@ def test_held_out_documents_are_those_of_one_remainder(spark, tables_root):
     rows = document_quality(spark, f"{tables_root}/sf0.001").collect()
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in rows)
     assert all(0 <= r["score"] <= 1 for r in rows)
+
+
+def test_reputation_does_not_pass_through_shared_suffixes(spark):
+    link = '<a href="http://{}/x">'.format
+    rows = [
+        (1, "http://bad.com/de/1", ""),
+        (2, "http://shop.bad.example.co.uk/", link("bad.com")),
+        (3, "http://www.example.co.uk/", ""),
+        (4, "http://innocent.co.uk/", ""),
+        (5, "http://10.0.0.1/", link("bad.com")),
+        (6, "http://11.0.0.1/", ""),
+    ]
+    rows += [(100 + k, f"http://h{k}.net/", link(f"h{k + 1}.net") if k < 29 else link("bad.com")) for k in range(30)] * 2
+    got = judge_pages(spark.createDataFrame(rows, "page_id int, url string, html string").selectExpr("*", "1 AS host")).collect()
+    assert len(got) == len(rows)
+    verdicts = {r["page_id"]: r["verdict"] for r in got}
+    assert [verdicts[k] for k in range(1, 7)] == ["block", "block", "block", "allow", "block", "allow"]
+    assert all(verdicts[100 + k] == "block" for k in range(30))
+    assert judge_pages(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
