@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions import text as tx
 from crawlsift.operators import words as wo
+from crawlsift.session import stored
 from crawlsift.sources.crawl import crawl_files
 from crawlsift.sources.lines import kept_lines_array
 
@@ -30,6 +31,26 @@ def word_count_by_host(crawl: DataFrame, **kwargs) -> DataFrame:
     return wo.word_count(crawl_files(crawl, keep=["host"], **kwargs), by=["host"])
 
 
+def telling_words_by_host(crawl: DataFrame, least: float = 10.83, **kwargs) -> DataFrame:
+    """``(host, word, count, score)``: words that are commoner on a host than elsewhere, most telling first.
+
+    The score is the log-likelihood ratio of the word's share on the host and on all other
+    pages; 10.83 is reached by chance once in a thousand. Words are counted once, by host and word,
+    so a large host is spread over many tasks; all else is worked out from the counts. Pages
+    without a host count as others.
+    """
+    counts = stored(word_count_by_host(crawl, **kwargs))
+    words = counts.groupBy("word").agg(F.sum("count").alias("in_all"))
+    hosts = stored(counts.groupBy("host").agg(F.sum("count").alias("c")))
+    total = hosts.agg(F.sum("c")).first()[0] or 0
+    a, b, c, d = F.col("count"), F.col("in_all") - F.col("count"), F.col("c"), total - F.col("c")
+    expected = F.col("in_all") / F.lit(float(total))
+    elsewhere = F.when(b > 0, b * F.log(b / (d * expected))).otherwise(0.0)
+    scored = counts.join(words, "word").join(hosts.where((d > 0) & F.col("host").isNotNull()), "host")
+    scored = scored.where(a / c > b / d).withColumn("score", 2 * (a * F.log(a / (c * expected)) + elsewhere))
+    return scored.where(F.col("score") >= least).select("host", "word", "count", "score").orderBy("host", F.desc("score"), "word")
+
+
 def daily_word_count(crawl: DataFrame, **kwargs) -> DataFrame:
     """``(fetch_day, word, count)`` with the UTC day of each file's fetch."""
     files = crawl_files(crawl, **kwargs).withColumn("fetch_day", tx.utc_date("fetched_at"))

@@ -455,3 +455,8 @@ def relevance_search(spark: SparkSession, folder: str, root: str | None = None)
     root = root or scratch_folder(spark, "search-index")
     ix.update_index(crawl(spark, folder), root)
     return ix.relevance_search(spark, root, table(spark, folder, "search_terms"))
+
+
+def telling_words_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """``(host, word, count, score)``: the words that set each site apart from the rest of the crawl."""
+    return wp.telling_words_by_host(crawl(spark, folder))
