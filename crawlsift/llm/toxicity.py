@@ -24,8 +24,9 @@ from crawlsift.llm.labelled import labelled_texts
 from crawlsift.llm.quality import held_out
 from crawlsift.llm.shingles import text_chunks, word_bounds
 
-_WINDOW = 32  # bytes between the starts of windows, roughly
-_LEVEL = 5
+# Chosen by five-fold cross-validation within training rows.
+_WINDOW = 24  # bytes between the starts of windows, roughly
+_LEVEL = 9
 _STEM = 6  # bytes of a word's beginning
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,7 +82,7 @@ def savings(texts: pa.Array, ordinary: bytes, toxic: bytes) -> np.ndarray:
     return np.vstack(out)
 
 
-def _telling_words(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
+def _telling_words(texts: list[bytes], toxic: np.ndarray, forms: int) -> list[bytes]:
     """Words from toxic texts whose beginnings are far commoner there than chance allows, rarest kinds first."""
     words = [_WORD.findall(t) for t in texts]
     stems = [Counter(w[:_STEM] for w in found) for found in words]
@@ -97,22 +98,19 @@ def _telling_words(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
         for w in found if bad else ():
             if w[:_STEM] in kinds:
                 kinds[w[:_STEM]][b" " + w + b" "] = None
-    return [w for of in kinds.values() for w in list(of)[:8]]
+    return [w for of in kinds.values() for w in list(of)[:forms]]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, most: int = 6_000) -> ToxicityModel:
-    """Learn ``labels.toxic`` from at most ``most`` labelled ``docs`` that ``use`` admits."""
-    rows = labelled_texts(docs, labels, "toxic", use, most).toArrow()
-    texts, toxic = rows["text"].combine_chunks(), rows["label"].to_numpy()
+def _learn(texts: pa.Array, toxic: np.ndarray, pieces: int = 60_000, forms: int = 8) -> ToxicityModel:
     lowered = [t.encode().lower() for t in texts.to_pylist()]
     clean = [t[k : k + 48] for t, bad in zip(lowered, toxic) if not bad for k in range(0, len(t), 48)]
-    order = np.random.default_rng(1).permutation(len(clean))[:60_000]
+    order = np.random.default_rng(1).permutation(len(clean))[:pieces]
     sample = [clean[k] for k in order]
     try:
         content = zstandard.train_dictionary(4096, sample).as_bytes()[-3600:]
     except zstandard.ZstdError:  # too few texts to train on: they are the dictionary themselves
         content = b"".join(sample)[:3600]
-    added = b"".join(_telling_words(lowered, toxic))
+    added = b"".join(_telling_words(lowered, toxic, forms))
     # As many bytes of plain text, so that both dictionaries are equally long.
     filler = b"".join(sample)[: len(added)].ljust(len(added))
     ordinary, special = filler + content, added + content
@@ -120,6 +118,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, most: int = 6_
     return ToxicityModel(ordinary, special, thresholds)
 
 
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    use: Column,
+    most: int = 6_000,
+    longest: int = 50_000,
+    pieces: int = 60_000,
+    forms: int = 8,
+) -> ToxicityModel:
+    """Learn ``labels.toxic`` from at most ``most`` labelled ``docs`` that ``use`` admits.
+
+    The other limits bound what the training holds in memory: texts above ``longest`` bytes are not
+    learnt from, the ordinary dictionary is trained on at most ``pieces`` short pieces of text, and
+    the toxic one has at most ``forms`` forms of a word. None of them limits what is scored.
+    """
+    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
+    rows = labelled_texts(short, labels, "toxic", use, most).toArrow()
+    return _learn(rows["text"].combine_chunks(), rows["label"].to_numpy(), pieces, forms)
+
+
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """How likely a text is toxic, from 0 to 1; null is scored as an empty text."""
 
