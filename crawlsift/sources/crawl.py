@@ -84,7 +84,7 @@ def latest_per_path(rows: DataFrame, value_cols: list[str]) -> DataFrame:
     return rows.groupBy("path").agg(picked).select("path", *[F.col("_v")[c].alias(c) for c in value_cols])
 
 
-def _located(crawl: DataFrame) -> DataFrame:
+def located(crawl: DataFrame) -> DataFrame:
     """``crawl`` with ``_file`` and ``_row``: where in its Parquet files each row is.
 
     Rows that come from elsewhere are stored as Parquet first.
@@ -96,7 +96,7 @@ def _located(crawl: DataFrame) -> DataFrame:
         return stored(crawl).select("*", *place)
 
 
-def _surplus_deliveries(located: DataFrame) -> DataFrame:
+def _surplus_deliveries(placed: DataFrame) -> DataFrame:
     """``(_file, _row)`` of every delivery with content that isn't the file at its path.
 
     Deliveries of one fetch are copies, so any of them will do, and narrow columns tell the
@@ -104,7 +104,7 @@ def _surplus_deliveries(located: DataFrame) -> DataFrame:
     """
     place = ["_file", "_row"]
     delivery = F.struct(*FETCH_ORDER, *place)
-    found = located.where(~tx.is_hidden("path")).select("path", *FETCH_ORDER, *place)
+    found = placed.where(~tx.is_hidden("path")).select("path", *FETCH_ORDER, *place)
     latest = found.groupBy("path").agg(
         F.max(delivery).alias("latest"),
         F.count("*").alias("n"),
@@ -117,7 +117,7 @@ def _surplus_deliveries(located: DataFrame) -> DataFrame:
     again = several.where("refetched").drop("latest", "n", "refetched")
     if again.isEmpty():
         return copies
-    filled = again.join(located.where(F.col("content").isNull()).select(*place), place, "left_anti")
+    filled = again.join(placed.where(F.col("content").isNull()).select(*place), place, "left_anti")
     newest = filled.groupBy("path").agg(F.max(delivery).alias("latest"))
     older = filled.join(newest, "path").where(delivery != F.col("latest")).select(*place)
     return stored(copies.unionByName(older), **plain)
@@ -130,9 +130,9 @@ def file_rows(crawl: DataFrame, cols: list[str], *, unique_paths: bool = False)
     """
     if unique_paths:
         return readable_rows(crawl).select(*cols, "content")
-    located = _located(crawl)
-    rows = readable_rows(located).select(*cols, "content", "_file", "_row")
-    return rows.join(_surplus_deliveries(located), ["_file", "_row"], "left_anti").select(*cols, "content")
+    placed = located(crawl)
+    rows = readable_rows(placed).select(*cols, "content", "_file", "_row")
+    return rows.join(_surplus_deliveries(placed), ["_file", "_row"], "left_anti").select(*cols, "content")
 
 
 def crawl_files(

@@ -24,6 +24,8 @@ from crawlsift.plans import catalog as cat
 from crawlsift.plans import index as ix
 from crawlsift.plans import runs as rp
 from crawlsift.plans import search as sp
+from crawlsift.plans import spelling
+from crawlsift.plans import substrings as sub
 from crawlsift.plans import words as wp
 from crawlsift.plans.estimates import approx_distinct_words as _approx_distinct_words
 from crawlsift.plans.estimates import approx_match_count as _approx_match_count
@@ -460,3 +462,15 @@ def relevance_search(spark: SparkSession, folder: str, root: str | None = None)
 def telling_words_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """``(host, word, count, score)``: the words that set each site apart from the rest of the crawl."""
     return wp.telling_words_by_host(crawl(spark, folder))
+
+
+def substring_index(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """``(trigram, path)``: the crawl's index of three-character sequences, brought up to date at ``root`` and read back."""
+    root = root or scratch_folder(spark, "substring-index")
+    sub.update_index(crawl(spark, folder), root)
+    return sub.read_index(spark, root)
+
+
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, suggestion, edits, count)``: words of the crawl for searched words that it doesn't hold."""
+    return spelling.spelling_suggestions(table(spark, folder, "search_terms"), wp.word_count(crawl(spark, folder)))
