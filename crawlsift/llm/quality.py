@@ -58,7 +58,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, use: Column, most: int = 20_
         return pa.array(list(text_statistics(texts)), pa.list_(pa.float64()))
 
     rows = labelled_texts(docs, labels, "quality", use, most).select(statistics("text").alias("x"), "label").collect()
-    return fit_trees(np.array([r["x"] for r in rows]).reshape(len(rows), -1), np.array([r["label"] for r in rows]))
+    return fit_trees(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows]))
 
 
 def quality_score(text: Column, model: Trees) -> Column:
