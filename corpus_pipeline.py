@@ -40,9 +40,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents as often as their source's share of the mix asks for; a document may come up to three times."""
-    words = F.regexp_count("text", F.lit(WORD))
-    mixed = mix_sources(docs, weight=letter_share(F.col("text")), size=words)
-    return mixed.withColumn("times", F.explode(F.sequence(F.lit(0), "times"))).where("times > 0").select(docs.columns)
+    packed = docs.select("doc_id", "source", F.struct("*").alias("row"))  # so that no column of docs is replaced
+    text = F.col("row.text")
+    mixed = mix_sources(packed, weight=letter_share(text), size=F.regexp_count(text, F.lit(WORD)))
+    return mixed.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
