@@ -10,8 +10,8 @@ so a restart resumes where it stopped without counting a file twice:
 - Where the latest delivery of a path must win (standing searches), each
   micro-batch is merged with the stored table of matching files; the streaming
   state keeps no per-file entries, so it does not grow with the crawl.
-- Results are upserted after each micro-batch into versioned tables (see
-  ``streaming.tables``); a replayed batch rewrites its own version.
+- Counts and matching files are kept in tables that a micro-batch changes in part (see
+  ``streaming.keyed``); a replayed batch rewrites its own version.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from crawlsift.functions import text as tx
 from crawlsift.operators import search as so
 from crawlsift.operators import words as wo
 from crawlsift.operators.multisearch import keyword_matches
+from crawlsift.sources.crawl import FETCH_ORDER, decode_rows
 from crawlsift.streaming import tables as vt
-from crawlsift.sources.crawl import FETCH_ORDER, decode_rows, latest_per_path
+from crawlsift.streaming.keyed import KeyedTable
 
 CRAWL_SCHEMA = (
     "fetch_id bigint, path string, host string, fetched_at timestamp, ingested_at timestamp, "
@@ -55,27 +56,13 @@ def delivery_hits(stream: DataFrame, keyword: str | None) -> DataFrame:
     return rows.select("path", *FETCH_ORDER, "hits", F.when(F.col("hits") > 0, F.col("link")).alias("link"))
 
 
-FILE_HITS_SCHEMA = "path string, fetched_at timestamp, fetch_id bigint, hits bigint, link string"
+# Deliveries that don't match are written too, since they remove their path.
+FILE_HITS = KeyedTable(
+    "path string, fetched_at timestamp, fetch_id bigint, hits bigint, link string", ["path"], FETCH_ORDER, "hits > 0"
+)
 RANKED_SCHEMA = "position int, link string, score bigint"
 
 
-def merge_latest(spark, root: str, schema: str, batch: DataFrame, version: int, keep) -> DataFrame:
-    """Fold a micro-batch of deliveries into the per-path table and write ``version``.
-
-    The table holds, per path, its latest delivery when that delivery passes
-    ``keep`` (for searches: it matches). The batch carries every new delivery,
-    so a newer delivery that fails ``keep`` removes its path. Only the table and
-    the batch are read; the streaming state holds no per-file entries.
-    """
-    current = vt.read_latest(spark, root, schema, before=version)
-    cols = current.columns
-    values = [c for c in cols if c != "path"]
-    both = current.unionByName(batch.select(*cols))
-    latest = latest_per_path(both, values).select(*cols).where(keep)
-    vt.write_version(latest, root, version)
-    return spark.read.schema(schema).parquet(vt.version_path(root, version))
-
-
 def streaming_keyword_search(
     stream: DataFrame,
     keyword: str | None,
@@ -89,7 +76,8 @@ def streaming_keyword_search(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = merge_latest(spark, files_table, FILE_HITS_SCHEMA, batch, batch_id, F.col("hits") > 0)
+        FILE_HITS.write(batch, files_table, batch_id)
+        files = FILE_HITS.read(spark, files_table, before=batch_id + 1)
         ranked = so.rank_results(so.collapse_links(so.add_path_bonus(files, keyword)))
         vt.write_version(ranked.select("position", "link", "score"), result_table, batch_id)
 
@@ -97,24 +85,24 @@ def streaming_keyword_search(
     return _start(writer, checkpoint, available_now)
 
 
-WORD_COUNT_SCHEMA = "word string, count bigint"
+WORD_COUNTS = KeyedTable("word string, count bigint", ["word"])
 
 
 def streaming_word_count(
     stream: DataFrame, *, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert running per-word totals into the versioned ``table`` per batch."""
+    """Keep the running totals of all words in ``table``, to be read with ``WORD_COUNTS.read``."""
     files = decode_rows(stream.dropDuplicates(["fetch_id"]))
     counts = wo.word_count(files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        vt.upsert(batch.sparkSession, table, WORD_COUNT_SCHEMA, batch, ["word"], batch_id)
+        WORD_COUNTS.write(batch, table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
 
 
-DAILY_SCHEMA = "fetch_day date, word string, count bigint"
+DAILY_COUNTS = KeyedTable("fetch_day date, word string, count bigint", ["fetch_day", "word"])
 
 
 def is_late(hours: int = LATE_LIMIT_HOURS):
@@ -140,7 +128,7 @@ def daily_word_count_stream(
     counts = counts.select("fetch_day", "word", "count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        vt.upsert(batch.sparkSession, table, DAILY_SCHEMA, batch, ["fetch_day", "word"], batch_id)
+        DAILY_COUNTS.write(batch, table, batch_id)
 
     counting = _start(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint + "/counts", available_now)
     late = stream.where(is_late()).select("fetch_id", "path", "host", "fetched_at", "ingested_at")
@@ -165,8 +153,11 @@ def streaming_keyword_hits(
     return _start(writer, checkpoint, available_now)
 
 
-BATCH_FILES_SCHEMA = (
-    "path string, fetched_at timestamp, fetch_id bigint, link string, matches array<struct<kid:int,hits:bigint>>"
+BATCH_FILES = KeyedTable(
+    "path string, fetched_at timestamp, fetch_id bigint, link string, matches array<struct<kid:int,hits:bigint>>",
+    ["path"],
+    FETCH_ORDER,
+    "size(matches) > 0",
 )
 BATCH_RANKED_SCHEMA = "keyword string, position int, link string, score bigint"
 ALERT_SCHEMA = "keyword string, link string, position int, score bigint, batch_id bigint"
@@ -205,18 +196,18 @@ def streaming_batch_search(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = merge_latest(spark, files_table, BATCH_FILES_SCHEMA, batch, batch_id, F.size("matches") > 0)
+        BATCH_FILES.write(batch, files_table, batch_id)
+        files = BATCH_FILES.read(spark, files_table, before=batch_id + 1)
         ranked = _batch_ranked(files, kw_table)
         vt.write_version(ranked, result_table, batch_id)
         if alerts_table is not None:
             ranked = vt.read_latest(spark, result_table, BATCH_RANKED_SCHEMA)
-            seen = vt.read_latest(spark, alerts_table, ALERT_SCHEMA, before=batch_id)
+            seen = vt.read_all(spark, alerts_table, ALERT_SCHEMA, before=batch_id)
             entered = ranked.where(F.col("position") <= top).join(
                 seen.select("keyword", "link"), ["keyword", "link"], "left_anti"
             )
             fresh = entered.select("keyword", "link", "position", "score", F.lit(batch_id).cast("bigint").alias("batch_id"))
-            cols = ["keyword", "link", "position", "score", "batch_id"]
-            vt.write_version(seen.select(*cols).unionByName(fresh.select(*cols)), alerts_table, batch_id)
+            vt.write_version(fresh, alerts_table, batch_id)
 
     writer = matched.writeStream.outputMode("append").foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
