@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crawlsift.llm.chats import LAYOUTS, conversation_records, format_chats, read_loss_text, read_turns
 from crawlsift.llm.contamination import passages_in
 from crawlsift.llm.licences import licence_notices
-from crawlsift.llm.quality import document_quality
-from crawlsift.llm.toxicity import document_toxicity
+from crawlsift.llm.quality import document_quality, fit_quality, quality_score
+from crawlsift.llm.toxicity import document_toxicity, fit_toxicity, toxicity_score
 from crawlsift.llm.url_rules import judge_pages
 
 WORDS = "river stone quiet market window garden letter winter copper signal bridge morning paper island engine".split()
@@ -184,6 +184,18 @@ def test_classifiers_are_right_on_held_out_labels(spark, tables_root, job, label
     assert right.first()[0] >= least
 
 
+@pytest.mark.parametrize("fit, score", [(fit_quality, quality_score), (fit_toxicity, toxicity_score)])
+def test_classifiers_take_odd_rows(spark, fit, score):
+    rows = [(None, None), (1, ""), (1, ""), (2, None), (3, _prose(3, 60_000)), (4, "!")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS label", "2 AS quality", "3 AS toxic")
+    labels = spark.createDataFrame([(k, k % 2, k % 2) for k in (1, 2, 3, 4)], "doc_id bigint, quality int, toxic int")
+    for given, known in ((docs, labels), (docs, labels.where("false")), (docs.where("false"), labels)):
+        model = fit(given, known, F.lit(True))
+        got = given.select("text", score(F.col("text"), model).alias("score")).collect()
+        assert len(got) == given.count() and all(0 <= r["score"] <= 1 for r in got)
+        assert len({r["score"] for r in got if not r["text"]}) <= 1
+
+
 def test_held_out_documents_are_those_of_one_remainder(spark, tables_root):
     rows = document_quality(spark, f"{tables_root}/sf0.001").collect()
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in rows)
