@@ -100,8 +100,8 @@ def format_chats(records: DataFrame, record_col: str = "record") -> DataFrame:
     Columns of those names are replaced.
 
     Null roles and texts are empty. A null record, one that isn't JSON and one of an
-    unknown layout stay as rows whose three columns are null. A record without turns
-    gives an empty text.
+    unknown layout stay as rows whose three columns are null. So do a record with an
+    empty list of turns, which shows no layout, and one too large for Spark's variant type.
     """
     parsed = records.drop("layout", "formatted", "loss_spans").withColumn("_print", fingerprint(F.col(record_col)))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)

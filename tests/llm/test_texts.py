@@ -32,7 +32,7 @@ def test_chats_are_read_back_as_they_were(spark):
         ("prompt", {"response": hard[1], "prompt": hard[0]}),
         (None, {"prompt": "no answer"}),
     ]
-    rows = [(name, json.dumps(r)) for name, r in records] + [(None, None), (None, "{broken"), (None, "[]")]
+    rows = [(name, json.dumps(r)) for name, r in records] + [(None, None), (None, "{broken"), (None, "[]"), (None, '{"messages": []}')]
     got = format_chats(spark.createDataFrame(rows, "expected string, record string").withColumn("formatted", F.lit(1)))
     got = got.select(
         "expected", "layout", read_turns(F.col("formatted")).alias("turns"), read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")
@@ -43,6 +43,7 @@ def test_chats_are_read_back_as_they_were(spark):
     assert [tuple(t) for t in got[1]["turns"]] == [("user", "q"), ("assistant", "")]
     assert [tuple(t) for t in got[2]["turns"]] == [("user", "do"), ("assistant", "done")]
     assert all(r["turns"] is None for r in got[4:]) and len(LAYOUTS) == 6
+    assert format_chats(spark.createDataFrame([], "record string")).count() == 0
 
 
 def test_conversations_are_gathered_in_order(spark):
