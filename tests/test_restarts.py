@@ -85,3 +85,30 @@ def test_keyword_parts_give_the_matches_of_one_list(spark, monkeypatch):
     whole = multisearch.keyword_matches(rows, words).collect()
     monkeypatch.setattr(multisearch, "MAX_KEYWORDS_PER_PASS", 2)
     assert multisearch.keyword_matches(rows, words).collect() == whole
+
+
+def many_runs(spark, finished):
+    """Forty runs of one keyword and three of others, which are finished or not."""
+    return spark.sql(
+        "SELECT id AS run_id, if(id < 40, 0, id) AS term_id, concat('out/', id) AS output_dir, "
+        f"timestamp'2026-11-01' AS started_at, CAST({finished} AS timestamp) AS finished_at FROM range(43)"
+    )
+
+
+TERMS = "SELECT * FROM VALUES (0L, 'a'), (40L, 'b'), (41L, 'none'), (42L, CAST(NULL AS string)) AS t(term_id, keyword)"
+
+
+def test_restart_stores_results_once_for_all_runs_of_a_keyword(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "LINES_PER_TASK", 7)
+    crawl = crawl_rows(spark, [f"{i}\na\n{'b' * (i % 2)}" for i in range(30)])
+    ranked = runs.resume_stopped_searches(
+        spark, many_runs(spark, "NULL"), spark.sql(TERMS), crawl, status_path=f"{tmp_path}/status",
+        staging_path=f"{tmp_path}/staging", resolve_dir=lambda d: f"{tmp_path}/{d}",
+    )
+    by_run = {r["run_id"]: r["n"] for r in ranked.groupBy("run_id").agg(F.count("*").alias("n")).collect()}
+    assert by_run == {**dict.fromkeys(range(40), 30), 40: 15}
+    for run in range(43):
+        parts = sorted((tmp_path / "out" / str(run)).glob("part-*"))
+        lines = [line for p in parts for line in p.read_text().splitlines()]
+        assert lines == sorted(f"/c/{i}.txt:::///1" for i in range(30) if run < 40 or (run == 40 and i % 2))
+    assert spark.read.parquet(*ranked.select("link", "score").inputFiles()).count() < 100
