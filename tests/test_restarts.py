@@ -112,3 +112,13 @@ def test_restart_stores_results_once_for_all_runs_of_a_keyword(spark, tmp_path,
         lines = [line for p in parts for line in p.read_text().splitlines()]
         assert lines == sorted(f"/c/{i}.txt:::///1" for i in range(30) if run < 40 or (run == 40 and i % 2))
     assert spark.read.parquet(*ranked.select("link", "score").inputFiles()).count() < 100
+
+
+def test_drifted_runs_meet_fresh_results_without_a_shuffle(spark):
+    crawl = crawl_rows(spark, [f"{i}\na" for i in range(5)])
+    stored = [("out/0/part-0", "/c/0.txt:::///1"), ("out/1/part-0", "/c/1.txt:::///7"), ("out/41/part-0", "/c/2.txt:::///1")]
+    hit_lines = spark.createDataFrame(stored, "file string, line string")
+    found = runs.stale_run_check(spark, many_runs(spark, "'2026-11-02'"), spark.sql(TERMS), hit_lines, crawl)
+    expect = {(run, str(i), None, 1) for run in range(40) for i in range(5)} - {(0, "0", None, 1), (1, "1", None, 1)}
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expect | {(1, "1", 7, 1), (41, "2", 1, None)}, key=str)
+    assert "FullOuter" not in found._jdf.queryExecution().executedPlan().toString()
