@@ -3,6 +3,7 @@
 All rows are made up for the tests.
 """
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,13 @@ def test_drifted_runs_meet_fresh_results_without_a_shuffle(spark):
     expect = {(run, str(i), None, 1) for run in range(40) for i in range(5)} - {(0, "0", None, 1), (1, "1", None, 1)}
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expect | {(1, "1", 7, 1), (41, "2", 1, None)}, key=str)
     assert "FullOuter" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matches_leave_a_task_in_parts(monkeypatch):
+    monkeypatch.setattr(multisearch, "ROWS_AT_ONCE", 2)
+    empty = pa.array([[]] * 5, pa.list_(pa.struct([("kid", pa.int32()), ("hits", pa.int64())])))
+    batch = pa.RecordBatch.from_arrays([pa.array(["a", "b\na", None, "", "b"]), empty], ["text", "matches"])
+    found = list(multisearch._scan(["a", "b"], 3, True)([batch]))
+    assert [b.num_rows for b in found] == [2, 2, 1]
+    kids = [[m["kid"] for m in row["matches"]] for b in found for row in b.to_pylist()]
+    assert kids == [[3], [3, 4], [], [], [4]]
