@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsift import tables
+from crawlsift.operators import postings
 from crawlsift.plans import index as ix
 from crawlsift.streaming import tables as vt
 
@@ -85,3 +86,12 @@ def test_bodies_are_read_once_when_no_path_has_several_fetches(spark, tables_roo
     plan = tables.word_count(spark, f"{tables_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "content" in line]
     assert len(scans) == 1
+
+
+def test_postings_are_found_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(postings, "RUN", 3)
+    texts = spark.createDataFrame([("p", 1, "b a\r\na a\r\rc"), ("q", 2, "b\x0bx\n\n"), ("r", 3, "")], "path string, fetch_id bigint, text string")
+    found = postings.postings_of(texts.coalesce(1), postings.lines_of_words, "word")
+    rows = [tuple(r) for r in found.collect()]
+    assert rows == [("a", "p", 1, [1, 2], 3), ("b", "p", 1, [1], 1), ("c", "p", 1, [4], 1), ("b\x0bx", "q", 2, [1], 1)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
