@@ -75,3 +75,13 @@ def test_suggestions_for_submitted_searches(spark, tables_root):
     assert {tuple(r) for r in got} == _suggestions(asked, counts)
     none = spelling.spelling_suggestions(tables.table(spark, folder, "search_terms").where(F.lit(False)), spark.createDataFrame([], "word string, count bigint"))
     assert none.collect() == []
+
+
+def test_sequences_are_written_straight_from_the_texts(spark, tmp_path, monkeypatch):
+    # One made-up page. Only the list of files is stored on the way, not the sequences.
+    columns = "1L AS fetch_id, '/c/a.txt' AS path, timestamp'2026-11-05' AS fetched_at, CAST('abcd\\nab' AS binary) AS content"
+    held = []
+    monkeypatch.setattr(sub, "stored", lambda df: held.append(df.columns) or df)
+    assert sub.update_index(spark.sql(f"SELECT {columns}"), f"{tmp_path}/index") == 1
+    assert held == [["path", "fetched_at", "fetch_id"]]
+    assert sorted(map(tuple, sub.read_index(spark, f"{tmp_path}/index").collect())) == [("abc", "/c/a.txt"), ("bcd", "/c/a.txt")]
