@@ -95,3 +95,18 @@ def test_postings_are_found_without_a_shuffle(spark, monkeypatch):
     rows = [tuple(r) for r in found.collect()]
     assert rows == [("a", "p", 1, [1, 2], 3), ("b", "p", 1, [1], 1), ("c", "p", 1, [4], 1), ("b\x0bx", "q", 2, [1], 1)]
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_links_of_several_files_need_a_choice_between_files(spark, tmp_path):
+    files = [(1, "/a", b"one link\nrare rare words\n"), (2, "/b", b"one link\nrare\n"), (3, "/c", b"own link\nrare words\n"), (4, "/d", b"\nwords\n"), (5, "/e", b"")]
+    crawl = spark.createDataFrame(files, "fetch_id bigint, path string, content binary").withColumn("fetched_at", F.timestamp_seconds(F.lit(10)))
+    root = str(tmp_path / "index")
+    ix.update_index(crawl, root)
+    assert {r["path"]: r["shared"] for r in ix._files_with_words(spark, root).collect()} == {"/a": True, "/b": True, "/c": False, "/d": False}
+    asked = spark.createDataFrame([("rare",), ("words rare",), ("words",), (None,), (" ",)], "keyword string")
+    got = ix.relevance_search(spark, root, asked).collect()
+    links = {"rare": {"one link", "own link"}, "words rare": {"one link", "own link"}, "words": {"", "one link", "own link"}}
+    assert {k: {r["link"] for r in got if r["keyword"] == k} for k in links} == links and len(got) == 7
+    # "/b" is the greatest path for its link, though "/a" holds the word more often.
+    score = {(r["keyword"], r["link"]): r["score"] for r in got}
+    assert score["rare", "one link"] == pytest.approx(math.log(1 + 1.5 / 3.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 / 3.25)))
