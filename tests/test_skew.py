@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from crawlsift.plans import batch as bp
 from crawlsift.plans import search as sp
 from crawlsift.plans import words as wp
 
@@ -44,3 +45,12 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     n_after_partial = sp.file_hits(crawl, "the").count()
     assert n_after_partial == 401
     assert crawl.where(F.col("fetch_id") == 1).count() == 600
+
+
+def test_batch_searches_choose_between_files_only_for_shared_links(spark):
+    files = [("/a", "one", [(0, 5), (1, 1)]), ("/b", "one", [(0, 2)]), ("/c", "two", [(0, 3)]), ("/d", "two", []), ("/e", "", [(1, 4)])]
+    files = spark.createDataFrame(files, "path string, link string, matches array<struct<kid int, hits bigint>>")
+    found = bp.link_scores(files, spark.createDataFrame([(0, "the"), (1, "end")], "kid int, keyword string"))
+    assert sorted(map(tuple, found.collect())) == [("end", "", 4), ("end", "one", 1), ("the", "one", 2), ("the", "two", 3)]
+    single, chosen = found._jdf.queryExecution().optimizedPlan().children().apply(0), found._jdf.queryExecution().optimizedPlan().children().apply(1)
+    assert "max_by" not in single.toString() and "max_by" in chosen.toString()
