@@ -10,10 +10,13 @@ repair and the optional record delimiter and line-size limit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.functions import text as tx
+from crawlsift.sources import trees
 from crawlsift.sources.crawl import decoded_files, readable_rows
 
 
@@ -83,9 +86,13 @@ def whole_files(spark: SparkSession, paths: str | list[str], *, recursive: bool
     For work that needs the bytes as they are, such as a record's own line end. A file must fit
     in 2 GB, the most that Spark holds in one value.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    files = reader.load(paths).select(F.col("_metadata.file_path").alias("file"), "content")
-    return decoded_files(readable_rows(files.select(decoded_path(), "content")), ["path"], keep_bytes=True)
+    small, others = trees.small_files(spark, paths, recursive=recursive)
+    parts = [] if small is None else [trees.read_bytes(small)]
+    if others:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+        files = reader.load(others).select(F.col("_metadata.file_path").alias("file"), "content")
+        parts.append(files.select(decoded_path(), "content"))
+    return decoded_files(readable_rows(reduce(DataFrame.union, parts)), ["path"], keep_bytes=True)
 
 
 def first_line_of(lines: DataFrame) -> F.Column:
