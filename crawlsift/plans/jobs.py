@@ -30,8 +30,8 @@ from crawlsift.sources import textfiles as tf
 
 def keyword_hits_files(spark: SparkSession, input_dir: str, keyword: str | None, **scan) -> DataFrame:
     """``(path, hits)``: matching lines per file of the tree."""
-    matched = so.filter_contains(tf.file_lines(spark, input_dir, **scan), keyword)
-    return matched.groupBy("file").agg(F.count(F.lit(1)).alias("hits")).select(tf.decoded_path(), "hits")
+    matched = so.filter_contains(tf.scan_lines(spark, input_dir, **scan), keyword)
+    return matched.groupBy("path").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def keyword_search_job(
@@ -63,13 +63,12 @@ def keyword_search_job(
         ensure_checkpoint_dir(spark)
         rows = tf.raw_lines(spark, input_dir, recursive=recursive)
         line = tx.utf8_text(F.col("line").cast("binary"))
-        per_file = rows.groupBy("file").agg(
+        per_file = rows.groupBy("path").agg(
             F.count_if(tx.contains_keyword(line, keyword)).cast("bigint").alias("hits"),
             tf.first_line_of(rows).alias("link"),
         )
-        per_file = per_file.select(
-            tf.decoded_path(), "hits", tx.utf8_text(F.col("link").cast("binary")).alias("link")
-        ).checkpoint(eager=True)
+        link = tx.utf8_text(F.col("link").cast("binary")).alias("link")
+        per_file = per_file.select("path", "hits", link).checkpoint(eager=True)
         hits = per_file.where(F.col("hits") > 0).select("path", "hits")
         links = per_file.select("path", "link")
     elif scan.get("max_line_bytes") is not None:
@@ -108,7 +107,7 @@ def print_report(ranked: DataFrame, out: TextIO = sys.stdout) -> int:
 def word_count_job(spark: SparkSession, input_dir: str, output_dir: str, *, single_file: bool = False, **scan) -> DataFrame:
     """Run the word-count job; returns the counts it stored, ``(word, count)``."""
     sink.check_no_overlap(spark, output_dir, [input_dir])
-    lines = tf.file_lines(spark, input_dir, **scan)
+    lines = tf.scan_lines(spark, input_dir, **scan)
     ensure_checkpoint_dir(spark)
     # Computed once, for the stored lines and for the caller.
     counts = wo.word_count(lines, column="line").checkpoint()

@@ -1,4 +1,4 @@
-"""Folder trees of text files as path-keyed lines, through Spark's text source.
+"""Folder trees of text files as path-keyed lines.
 
 Spark's line reader already does what a crawl job's reader needs: it reads
 plain and compressed files together (codec by extension: gzip, bzip2, deflate,
@@ -6,6 +6,10 @@ plain and compressed files together (codec by extension: gzip, bzip2, deflate,
 a file, and skips names starting with '_' or '.'. This module adds the file's
 path (decoded from the URI Spark reports), the exact hidden-name rule, UTF-8
 repair and the optional record delimiter and line-size limit.
+
+A crawl has one small file for each page, and Spark's reader keeps an entry for
+every file in the driver. So small files of mounted folders are found and read by
+the tasks (``sources.trees``), in the same way; the reader gets the other files.
 """
 
 from __future__ import annotations
@@ -37,25 +41,29 @@ def _reader(spark: SparkSession, recursive: bool, delimiter: str | None):
 
 
 def raw_lines(spark: SparkSession, paths: str | list[str], *, recursive: bool = True, delimiter: str | None = None) -> DataFrame:
-    """``(file, line, start, rid)`` with the line's undecoded bytes as a string.
+    """``(path, line, start, rid)`` with the line's undecoded bytes as a string.
 
-    ``file`` is URI-encoded. It groups lines as well as the path does, so
-    aggregates use it and decode one path per file (see ``decoded_path``).
     ``start`` is the byte offset of the split the line was read from and ``rid``
     grows with the read order inside a task, so ``(start, rid)`` orders a file's
     lines.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = _reader(spark, recursive, delimiter).load(paths)
-    rows = raw.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("start"),
-    ).withColumn("rid", F.monotonically_increasing_id())
-    return rows.where(~tx.is_hidden("file"))
+    reader = _reader(spark, recursive, delimiter)
+    small, others = trees.small_files(spark, paths, recursive=recursive)
+    parts = []
+    if small is not None:
+        lines = trees.read_lines(small, delimiter).select("path", F.explode("lines").alias("line"))
+        parts.append(lines.select("path", F.col("line").cast("string").alias("line"), F.lit(0).cast("bigint").alias("start")))
+    if others:
+        raw = reader.load(others).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("start"),
+        )
+        parts.append(raw.where(~tx.is_hidden("file")).select(decoded_path(), "line", "start"))
+    return reduce(DataFrame.union, parts).withColumn("rid", F.monotonically_increasing_id())
 
 
-def file_lines(
+def scan_lines(
     spark: SparkSession,
     paths: str | list[str],
     *,
@@ -63,7 +71,7 @@ def file_lines(
     delimiter: str | None = None,
     max_line_bytes: int | None = None,
 ) -> DataFrame:
-    """``(file, line)``: one row per line (or delimited record) of every file, with its encoded path.
+    """``(path, line)``: one row per line (or delimited record) of every file.
 
     ``max_line_bytes`` drops records whose size plus a one-byte terminator (or
     the delimiter's size) is at or above the limit.
@@ -72,12 +80,7 @@ def file_lines(
     if max_line_bytes is not None:
         end = 1 if delimiter is None else len(delimiter.encode("utf-8"))
         rows = rows.where(F.octet_length("line") + F.lit(end) < F.lit(max_line_bytes))
-    return rows.select("file", tx.utf8_text(F.col("line").cast("binary")).alias("line"))
-
-
-def scan_lines(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
-    """``(path, line)``: the lines of ``file_lines`` with the path of their file."""
-    return file_lines(spark, paths, **options).select(decoded_path(), "line")
+    return rows.select("path", tx.utf8_text(F.col("line").cast("binary")).alias("line"))
 
 
 def whole_files(spark: SparkSession, paths: str | list[str], *, recursive: bool = True) -> DataFrame:
@@ -108,5 +111,5 @@ def scan_links(spark: SparkSession, paths: str | list[str], *, recursive: bool =
     Partial aggregation leaves one row per file per task before the shuffle.
     """
     rows = raw_lines(spark, paths, recursive=recursive).where(F.col("start") == 0)
-    links = rows.groupBy("file").agg(F.min_by("line", "rid").alias("link"))
-    return links.select(decoded_path(), tx.utf8_text(F.col("link").cast("binary")).alias("link"))
+    links = rows.groupBy("path").agg(F.min_by("line", "rid").alias("link"))
+    return links.select("path", tx.utf8_text(F.col("link").cast("binary")).alias("link"))

@@ -51,3 +51,15 @@ def test_whole_files_are_not_listed_in_the_driver(spark, tree, monkeypatch):
     assert rows_of(tf.whole_files(spark, tree)) == found
     read_by_spark(monkeypatch)
     assert rows_of(tf.whole_files(spark, tree)) == found and len(found) == 5
+
+
+@pytest.mark.parametrize("options", [{}, {"delimiter": "##"}, {"max_line_bytes": 7}, {"recursive": False}])
+def test_lines_are_those_of_sparks_reader(spark, tree, monkeypatch, options):
+    tree = tree if options.get("recursive", True) else f"{tree}/sub"
+    got = tf.scan_lines(spark, tree, **options)
+    assert in_driver(got, tree) <= {"d.txt.bz2"}
+    found = rows_of(got)
+    monkeypatch.setattr(trees, "SMALL_BYTES", 20)
+    assert rows_of(tf.scan_lines(spark, tree, **options)) == found
+    read_by_spark(monkeypatch)
+    assert rows_of(tf.scan_lines(spark, tree, **options)) == found and found
