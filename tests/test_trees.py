@@ -63,3 +63,11 @@ def test_lines_are_those_of_sparks_reader(spark, tree, monkeypatch, options):
     assert rows_of(tf.scan_lines(spark, tree, **options)) == found
     read_by_spark(monkeypatch)
     assert rows_of(tf.scan_lines(spark, tree, **options)) == found and found
+
+
+def test_links_need_no_list_of_files_in_the_driver(spark, tree, monkeypatch):
+    got = tf.scan_links(spark, tree)
+    assert in_driver(got, tree) == {"d.txt.bz2"}
+    found = rows_of(got)
+    read_by_spark(monkeypatch)
+    assert rows_of(tf.scan_links(spark, tree)) == found and len(found) == 5
