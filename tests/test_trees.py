@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from crawlsift.plans import jobs
 from crawlsift.sources import textfiles as tf
 from crawlsift.sources import trees
 
@@ -71,3 +72,22 @@ def test_links_need_no_list_of_files_in_the_driver(spark, tree, monkeypatch):
     found = rows_of(got)
     read_by_spark(monkeypatch)
     assert rows_of(tf.scan_links(spark, tree)) == found and len(found) == 5
+
+
+@pytest.fixture
+def left_to_spark(monkeypatch):
+    """Names of the files that jobs leave to Spark's reader, and so to the driver."""
+    names, small_files = [], trees.small_files
+
+    def recorded(*args, **options):
+        small, others = small_files(*args, **options)
+        names.extend(os.path.basename(f) for f in others)
+        return small, others
+
+    monkeypatch.setattr(trees, "small_files", recorded)
+    return names
+
+
+def test_word_count_job_reads_small_files_in_tasks(spark, tree, tmp_path, left_to_spark):
+    counts = {r["word"]: r["count"] for r in jobs.word_count_job(spark, tree, str(tmp_path / "counts")).collect()}
+    assert counts["spark"] == 5 and left_to_spark == ["d.txt.bz2"]
