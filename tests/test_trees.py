@@ -91,3 +91,9 @@ def left_to_spark(monkeypatch):
 def test_word_count_job_reads_small_files_in_tasks(spark, tree, tmp_path, left_to_spark):
     counts = {r["word"]: r["count"] for r in jobs.word_count_job(spark, tree, str(tmp_path / "counts")).collect()}
     assert counts["spark"] == 5 and left_to_spark == ["d.txt.bz2"]
+
+
+def test_keyword_search_job_reads_small_files_in_tasks(spark, tree, tmp_path, left_to_spark):
+    ranked = rows_of(jobs.keyword_search_job(spark, tree, str(tmp_path / "hits"), "spark"))
+    assert [(link[-1], score) for _, link, score in ranked] == [("a", 2), ("b", 1), ("c", 1), ("d", 1), ("h", 1)]
+    assert left_to_spark == ["d.txt.bz2"]
