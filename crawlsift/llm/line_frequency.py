@@ -4,8 +4,8 @@
    hash for every line. Lines are normalised first: case, white space and digits don't count.
 2. For every host and line, the different documents that hold the line are counted. Copies of
    one text count once: they are no sign of boilerplate.
-3. Lines above the limit are menus, notices and the like. A document that has little left
-   without them is rejected.
+3. Lines above the limit are menus, notices and the like. They are taken out of the texts.
+4. What is left of a text is measured again, and has to pass the same rules as the whole text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlsift.llm.shingles import _PLACE, EXACT, mix, span_hashes, text_chunks, word_bounds
 from crawlsift.session import stored
@@ -44,7 +45,7 @@ def _again(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _measured(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Counts for each text of a chunk; and of its lines with words: how many a text has, their hashes and word counts."""
+    """Counts for each text of a chunk; and of its lines with words: how many a text has, their hashes and places."""
     starts, ends = word_bounds(data, offsets)
     at = np.searchsorted(starts, offsets)
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
@@ -75,24 +76,66 @@ def _measured(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     counts = [np.diff(at), _per_text(chars, offsets), _per_text(_SYMBOL[data], offsets)]
     counts += [_per_text(repeated_line, lines), _per_text(np.cumsum(cover[:-1]) > 0, at)]
     hashes = span_hashes(span_hashes(_FOLDED[data], starts, ends), first, last)
-    return np.array(counts), np.diff(lines), hashes, last - first
+    places = line[first] - np.searchsorted(cuts, offsets)[text_of[first]]
+    return np.array(counts), np.diff(lines), hashes, places
 
 
 def text_measures(text: Column) -> Column:
-    """Counts of a text, and hash and number of words of each of its lines that has words."""
+    """Counts of a text; and of each line that has words its hash and its place among all lines, from 0."""
 
-    @F.arrow_udf(", ".join([*[f"{c} bigint" for c in _COUNTS], "lines array<struct<line bigint, words bigint>>"]))
+    @F.arrow_udf(", ".join([*[f"{c} bigint" for c in _COUNTS], "lines array<struct<line bigint, place bigint>>"]))
     def measure(texts: pa.Array) -> pa.Array:
         parts = [_measured(data, offsets) for _, data, offsets in text_chunks(texts)]
         empty = (np.zeros((len(_COUNTS), 0), np.int64), *[np.zeros(0, t) for t in (np.int64, np.uint64, np.int64)])
-        counts, lengths, hashes, words = (np.concatenate(x, axis=-1) for x in zip(empty, *parts))
-        items = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(words)], ["line", "words"])
+        counts, lengths, hashes, places = (np.concatenate(x, axis=-1) for x in zip(empty, *parts))
+        items = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places)], ["line", "place"])
         lines = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), items)
         return pa.StructArray.from_arrays([*map(pa.array, counts), lines], [*_COUNTS, "lines"])
 
     return measure(text)
 
 
+@F.arrow_udf(T.StringType())
+def _without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Each text without the lines at the given places; null where there are none."""
+    left = []
+    for text, gone in zip(texts, places):
+        gone = set(gone.as_py() or [])
+        left.append("\n".join(x for i, x in enumerate(text.as_py().split("\n")) if i not in gone) if gone else None)
+    return pa.array(left, pa.string())
+
+
+def without_shared_lines(
+    docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text", most: int = 100
+) -> DataFrame:
+    """Take the lines that more than ``most`` different documents of a host hold out of its texts.
+
+    Returns one row per row of ``docs``: ``id_col``; ``text``, the whole text; and ``rest``, the text
+    without these lines, or null if it has none of them. Null texts come back as empty ones. Rows
+    without a host form a host of their own. Other columns of ``docs`` are ignored.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), host.alias("host"), text.alias("text"), F.md5(text).alias("key"))
+    lines = stored(rows.select("host", "key", text_measures(F.col("text")).alias("m")).select("host", "key", "m.lines"))
+
+    held = lines.select("host", F.xxhash64("lines.line").alias("document"), F.explode(F.array_distinct("lines.line")).alias("line"))
+    common = held.groupBy("host", "line").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") > most)
+    common = stored(common.select("host", "line"))
+    placed = lines.select("host", "key", F.explode("lines").alias("l")).select("host", "key", "l.line", "l.place")
+    # Copies of a text have the same lines to lose. Stored, so that few such texts are broadcast and no text is shuffled.
+    gone = stored(placed.join(common, ["host", "line"]).groupBy("host", "key").agg(F.collect_set("place").alias("gone")))
+
+    rest = _without_lines(F.col("text"), F.col("gone")).alias("rest")
+    return rows.join(gone, ["host", "key"], "left").select(F.col("id").alias(id_col), "text", rest)
+
+
+def _fails(measures: str) -> Column:
+    """Whether a text has fewer than ten words, or over a fifth of them repeated."""
+    m = F.col(measures)
+    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+
+
 def judge_lines(
     docs: DataFrame,
     host_col: str = "source",
@@ -101,39 +144,29 @@ def judge_lines(
     most: int = 100,
     least_left: float = 0.5,
 ) -> DataFrame:
-    """Judge documents by repetition within them and by what they share with their host's other documents.
+    """Judge documents by repetition within them and by what is left without the lines that a host's documents share.
 
     Returns one row per row of ``docs``: ``id_col``; ``n_words``; ``word_chars`` (characters in
     words); ``n_symbols`` (``#*$%&|<>``); ``n_dup_lines`` (lines equal to an earlier one);
     ``n_repeat_words`` (words in runs of five found more than once); ``shared_words`` (words in
-    lines that more than ``most`` different documents of the host hold); ``base_failed`` (fewer
-    than ten words, or over a fifth of them repeated); and ``kept``: not failed, and ten words and a
-    share of ``least_left`` remain without the shared lines.
+    the lines that ``without_shared_lines`` takes out); ``base_failed`` (fewer than ten words, or
+    over a fifth of them repeated); and ``kept``: neither the text nor the rest of it fails so,
+    and the rest has a share of ``least_left`` of the words.
 
     Null and empty texts have no words and aren't kept. Rows without a host form a host of their
     own. Rows that repeat an id are judged each. Other columns of ``docs`` are ignored.
     """
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text")
-    )
-    measured = rows.select("id", "host", text_measures(F.col("text")).alias("m")).select("id", "host", "m.*")
-    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()))
-
-    held = measured.select("host", F.xxhash64("lines").alias("document"), F.explode(F.array_distinct("lines.line")).alias("line"))
-    common = held.groupBy("host", "line").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") > most)
-    common = stored(common.select("host", "line"))
-    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
-    shared = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("shared_words"))
-
-    left = F.col("n_words") - F.col("shared_words")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (
-        measured.drop("lines")
-        .join(shared, "row", "left")
-        .withColumn("shared_words", F.coalesce("shared_words", F.lit(0)))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (left >= 10) & (left >= least_left * F.col("n_words")))
-        .select(F.col("id").alias(id_col), *_COUNTS, "shared_words", "base_failed", "kept")
+    texts = without_shared_lines(docs, host_col, id_col, text_col, most)
+    whole, rest = text_measures(F.col("text")).alias("whole"), text_measures(F.col("rest")).alias("left")
+    measured = texts.select(id_col, F.col("rest").isNull().alias("same"), whole, rest)
+    measured = measured.select(id_col, "whole", F.when(F.col("same"), F.col("whole")).otherwise(F.col("left")).alias("left"))
+    enough = F.col("left.n_words") >= least_left * F.col("whole.n_words")
+    return measured.select(
+        id_col,
+        *[f"whole.{c}" for c in _COUNTS],
+        (F.col("whole.n_words") - F.col("left.n_words")).alias("shared_words"),
+        _fails("whole").alias("base_failed"),
+        (~_fails("whole") & ~_fails("left") & enough).alias("kept"),
     )
 
 

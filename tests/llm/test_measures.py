@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from crawlsift.llm.line_frequency import judge_lines
+from crawlsift.llm.line_frequency import judge_lines, without_shared_lines
 from crawlsift.llm.repetitions import repetition_report, without_repetitions
 from crawlsift.llm.whitening import whitened
 
@@ -100,6 +100,25 @@ def test_line_judgements_equal_plain_counts(spark):
     assert judge_lines(docs.where("false")).count() == 0
 
 
+def test_shared_lines_are_taken_out_and_the_rest_is_judged(spark):
+    menu, phrase = "Home | Page {} | Contact", "one two three four five"
+    own = lambda i: " ".join(f"{'ghijklmn'[i]}{c}y" for c in "abcdefghijkl")  # digits count as equal
+    rows = [(i, "one", f"{menu.format(i)}\n\n{own(i)}\n") for i in range(8)]
+    # Without the shared lines, more than a fifth of this text repeats itself; with them, less does.
+    filler = [" ".join(f"{c}{k}" for k in "abcdefghijklmnopqrstuvwxyz") for c in "pq"]
+    rows += [(10 + i, "two", "\n".join([*filler, own(i) * 4])) for i in range(5)]
+    rows += [(20, "two", "\n".join([*filler, phrase, " ".join(f"z{k}" for k in "abcdefghijklmnopqrstuvwxyz"), phrase]))]
+    # The same menu on another host is no shared line there.
+    rows += [(30, "three", rows[0][2]), (31, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    rest = {r["doc_id"]: r["rest"] for r in without_shared_lines(docs, most=4).collect()}
+    assert [rest[i] for i in range(8)] == [f"\n{own(i)}\n" for i in range(8)]
+    assert rest[20] == "\n".join(rows[13][2].split("\n")[2:]) and rest[30] is None and rest[31] is None
+    judged = {r["doc_id"]: r for r in judge_lines(docs, most=4, least_left=0.2).collect()}
+    assert judged[0]["kept"] and judged[0]["shared_words"] == 6 and judged[30]["shared_words"] == 0
+    assert not judged[20]["base_failed"] and not judged[20]["kept"]
+
+
 def test_whitening_equals_eigenvectors(spark):
     rng = np.random.default_rng(5)
     data = rng.standard_normal((400, 70)) * np.linspace(3, 0.5, 70)
