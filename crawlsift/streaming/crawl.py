@@ -24,6 +24,7 @@ from crawlsift.functions import text as tx
 from crawlsift.operators import search as so
 from crawlsift.operators import words as wo
 from crawlsift.operators.multisearch import keyword_matches
+from crawlsift.plans.batch import link_scores
 from crawlsift.sources.crawl import FETCH_ORDER, decode_rows
 from crawlsift.streaming import tables as vt
 from crawlsift.streaming.keyed import KeyedTable
@@ -164,14 +165,10 @@ ALERT_SCHEMA = "keyword string, link string, position int, score bigint, batch_i
 
 
 def _batch_ranked(files: DataFrame, kw_table: DataFrame) -> DataFrame:
-    per_kw = files.select("path", "link", F.explode("matches").alias("m")).select(
-        "path", "link", F.col("m.kid").alias("kid"), F.col("m.hits").alias("hits")
-    )
-    scored = per_kw.join(F.broadcast(kw_table), "kid").select(
-        "keyword", "path", "link", (F.col("hits") + tx.path_bonus(F.col("keyword"), "path")).alias("score")
-    )
-    ranked = so.rank_results(so.collapse_links(scored, group=["keyword"]), group=["keyword"])
-    return ranked.select("keyword", "position", "link", "score")
+    """Every keyword's ranked links. Rows are sorted by its number, which takes less than the keyword, and get that at the end."""
+    scores = link_scores(files.select("path", "link", "matches"), kw_table, by="kid")
+    ranked = so.rank_results(scores, group=["kid"])
+    return ranked.join(F.broadcast(kw_table), "kid").select("keyword", "position", "link", "score")
 
 
 def streaming_batch_search(

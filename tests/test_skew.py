@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlsift.plans import batch as bp
 from crawlsift.plans import search as sp
 from crawlsift.plans import words as wp
+from crawlsift.streaming import crawl as sc
 
 T0 = dt.datetime(2026, 11, 3, tzinfo=dt.timezone.utc)
 SCHEMA = (
@@ -54,3 +55,15 @@ def test_batch_searches_choose_between_files_only_for_shared_links(spark):
     assert sorted(map(tuple, found.collect())) == [("end", "", 4), ("end", "one", 1), ("the", "one", 2), ("the", "two", 3)]
     single, chosen = found._jdf.queryExecution().optimizedPlan().children().apply(0), found._jdf.queryExecution().optimizedPlan().children().apply(1)
     assert "max_by" not in single.toString() and "max_by" in chosen.toString()
+
+
+def test_standing_searches_sort_numbers_and_choose_only_for_shared_links(spark, monkeypatch):
+    files = [("/a", "one", [(0, 5), (1, 1)]), ("/b", "one", [(0, 2)]), ("/c", "two", [(0, 3)]), ("/e", "", [(1, 4)])]
+    files = spark.createDataFrame(files, "path string, link string, matches array<struct<kid int, hits bigint>>")
+    sorted_rows, rank = [], sc.so.rank_results
+    monkeypatch.setattr(sc.so, "rank_results", lambda rows, group: sorted_rows.append(rows) or rank(rows, group=group))
+    found = sc._batch_ranked(files, spark.createDataFrame([(0, "end"), (1, "the")], "kid int, keyword string"))
+    assert sorted(map(tuple, found.collect())) == [("end", 1, "two", 3), ("end", 2, "one", 2), ("the", 1, "", 4), ("the", 2, "one", 1)]
+    assert sorted_rows[0].columns == ["kid", "link", "score"]
+    single = sorted_rows[0]._jdf.queryExecution().optimizedPlan().children().apply(0)
+    assert "max_by" not in single.toString()
